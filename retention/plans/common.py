@@ -20,7 +20,7 @@ def start(spark: SparkSession) -> SparkSession:
 
 def new_store(spark: SparkSession, job: str) -> Store:
     """A fresh table store for one run of ``job``."""
-    return Store(spark, run_folder(spark, job))
+    return Store(spark, run_folder(spark, job), fresh=True)
 
 
 def strict_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,19 +17,26 @@ class Store:
 
     PROPERTIES = "table_properties"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh`` marks a store whose root this process has just chosen, so
+        every table in it was written through this object."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = fresh
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        if name in self._written or self.fresh:
+            return name in self._written
         try:
             self.spark.read.parquet(self.path(name)).schema
-            return True
         except Exception:
             return False
+        self._written.add(name)
+        return True
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -44,6 +51,7 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._written.add(name)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
@@ -51,6 +59,16 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._written.add(name)
+
+    def overwrite_partition(self, df: DataFrame, name: str, column: str, value) -> None:
+        """Write ``df`` as the partition ``column=value`` of a table, replacing it.
+
+        Writing a partition folder directly is idempotent: a retried write of
+        the same partition replaces a half-written one.
+        """
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+        self._written.add(name)
 
     def set_properties(self, name: str, properties: dict[str, str]) -> None:
         """Record key/value properties (description, key columns...) of a table."""
