@@ -45,14 +45,18 @@ def _user_exprs(strict: bool) -> dict:
     }
 
 
-def clean_users(bronze_users: DataFrame, strict: bool = True) -> DataFrame:
-    """Rename ``id``, pseudonymise the email, parse dates, fix name case, cast numbers."""
+def clean_users(bronze_users: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename ``id``, pseudonymise the email, parse dates, fix name case, cast numbers.
+
+    In strict mode the columns named in ``keep`` (such as a load id) are
+    carried after the fixed column list.
+    """
     exprs = _user_exprs(strict)
     if strict:
         kept = drop_failing(bronze_users, SILVER_RULES["churn_users"])
         by_name = {**{c: F.col(c) for c in STRICT_USER_COLUMNS}, **{
             ("user_id" if k == "id" else k): v for k, v in exprs.items()}}
-        return kept.select(*[by_name[c] for c in STRICT_USER_COLUMNS])
+        return kept.select(*[by_name[c] for c in STRICT_USER_COLUMNS], *keep)
     columns = [
         exprs.get(c, F.col(c))
         for c in bronze_users.columns
@@ -61,8 +65,11 @@ def clean_users(bronze_users: DataFrame, strict: bool = True) -> DataFrame:
     return bronze_users.select(*columns)
 
 
-def clean_orders(bronze_orders: DataFrame, strict: bool = True) -> DataFrame:
-    """Rename ``id``, cast amount and item count to int, parse the order time."""
+def clean_orders(bronze_orders: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename ``id``, cast amount and item count to int, parse the order time.
+
+    In strict mode the columns named in ``keep`` are carried at the end.
+    """
     if strict:
         kept = drop_failing(bronze_orders, SILVER_RULES["churn_orders"])
         return kept.select(
@@ -71,6 +78,7 @@ def clean_orders(bronze_orders: DataFrame, strict: bool = True) -> DataFrame:
             F.col("user_id"),
             cast_int("item_count").alias("item_count"),
             parse_raw_date("transaction_date").alias("creation_date"),
+            *keep,
         )
     renamed = {
         "id": F.col("id").alias("order_id"),

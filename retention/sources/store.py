@@ -70,6 +70,12 @@ class Store:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
         self._written.add(name)
 
+    def overwrite_partitions(self, df: DataFrame, name: str, column: str) -> None:
+        """Replace exactly the partitions of ``column`` present in ``df`` (retry-safe)."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(self.path(name)))
+        self._written.add(name)
+
     def set_properties(self, name: str, properties: dict[str, str]) -> None:
         """Record key/value properties (description, key columns...) of a table."""
         rows = [(name, k, str(v)) for k, v in properties.items()]
