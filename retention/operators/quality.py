@@ -4,10 +4,8 @@ A rule is a SQL predicate with a name and an action: ``warn`` rules count
 failures and keep every row, ``drop`` rules count failures and remove the
 failing rows.  A predicate that evaluates to NULL counts as a failure.
 
-Counting never needs a separate pass when the rows are being written anyway:
-``observed`` attaches the counters to the DataFrame with ``observe`` and they
-are filled in by the write.  ``rule_counts`` is the stand-alone form, a single
-aggregation over the input.
+``rule_counts`` counts every rule in a single aggregation; it reads only the
+columns the predicates use, so on Parquet input it is a cheap, pruned scan.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,18 +74,3 @@ def drop_failing(df: DataFrame, rules: list[Rule]) -> DataFrame:
     if not drops:
         return df
     return df.filter(reduce(lambda a, b: a & b, drops))
-
-
-def observed(df: DataFrame, dataset: str, rules: list[Rule]) -> tuple[DataFrame, Observation]:
-    """Attach rule counters to ``df``; they are filled by the first action on it."""
-    obs = Observation(f"quality_{dataset}")
-    return df.observe(obs, *_count_exprs(rules)), obs
-
-
-def observation_rows(obs: Observation, dataset: str, rules: list[Rule]) -> list[tuple]:
-    """Turn filled counters into ``(dataset, rule, action, passed, failed)`` rows."""
-    values = obs.get
-    return [
-        (dataset, r.name, r.action, int(values[f"p{i}"]), int(values[f"f{i}"]))
-        for i, r in enumerate(rules)
-    ]

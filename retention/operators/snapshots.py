@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retention.sources.store import Store
@@ -52,11 +52,9 @@ class SnapshotTable:
         """Save ``df`` as the next state and append its audit row; returns its number."""
         last, last_saved = self._last()
         version = last + 1
-        obs = Observation(f"rows_{self.name}_{version}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        self.store.append(counted.withColumn("snapshot_id", F.lit(version).cast("bigint")),
+        self.store.append(df.withColumn("snapshot_id", F.lit(version).cast("bigint")),
                           self.name, partition_by=["snapshot_id"])
-        rows = int(obs.get["rows"])
+        rows = self.as_of_version(version).count()  # a pruned read of the new partition
         saved_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         if last_saved is not None and saved_at <= last_saved:
             saved_at = last_saved + dt.timedelta(microseconds=1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retention.operators.cleaning import clean_orders, clean_users
-from retention.operators.quality import SILVER_RULES, observed, observation_rows
+from retention.operators.quality import SILVER_RULES, rule_counts
 from retention.operators.stats import event_stats, order_stats
 from retention.plans.common import gold, new_store, start, strict_orders
 from retention.sources.tables import read_table
@@ -118,13 +118,8 @@ def clean_users_strict(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
     store = new_store(spark, "clean_users_strict")
     bronze = read_table(spark, folder, "shoppers")
-    rules = SILVER_RULES["churn_users"]
-    counted, obs = observed(bronze, "churn_users", rules)
-    silver = store.replace(clean_users(counted, strict=True), "churn_users")
-    store.append(spark.createDataFrame(observation_rows(obs, "churn_users", rules),
-                                       "dataset string, rule string, action string, passed bigint, failed bigint"),
-                 "quality_log")
-    return silver
+    store.append(rule_counts(bronze, "churn_users", SILVER_RULES["churn_users"]), "quality_log")
+    return store.replace(clean_users(bronze, strict=True), "churn_users")
 
 
 def clean_users_lenient(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,13 +134,8 @@ def clean_orders_strict(spark: SparkSession, folder: str) -> DataFrame:
     start(spark)
     store = new_store(spark, "clean_orders_strict")
     bronze = read_table(spark, folder, "purchases")
-    rules = SILVER_RULES["churn_orders"]
-    counted, obs = observed(bronze, "churn_orders", rules)
-    silver = store.replace(clean_orders(counted, strict=True), "churn_orders")
-    store.append(spark.createDataFrame(observation_rows(obs, "churn_orders", rules),
-                                       "dataset string, rule string, action string, passed bigint, failed bigint"),
-                 "quality_log")
-    return silver
+    store.append(rule_counts(bronze, "churn_orders", SILVER_RULES["churn_orders"]), "quality_log")
+    return store.replace(clean_orders(bronze, strict=True), "churn_orders")
 
 
 def clean_orders_lenient(spark: SparkSession, folder: str) -> DataFrame:

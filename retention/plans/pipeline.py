@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.functions.columns import AS_OF, cast_int
@@ -20,7 +20,7 @@ from retention.operators.cleaning import clean_orders, clean_users
 from retention.operators.erasure import mention_keys
 from retention.operators.features import customer_features
 from retention.operators.incremental import gold_totals_by_day, merge_order_stats
-from retention.operators.quality import COUNT_SCHEMA, SILVER_RULES, observation_rows, observed
+from retention.operators.quality import SILVER_RULES, rule_counts
 from retention.operators.snapshots import SnapshotTable
 from retention.operators.stats import event_stats, order_stats
 from retention.plans.common import gold as gold_of, new_store, start, strict_orders, strict_users
@@ -84,11 +84,8 @@ class ChurnPipeline:
         pending_ids = pending.select("load_id").distinct()
         if pending_ids.isEmpty():
             return
-        rules = SILVER_RULES[silver_name]
-        counted, obs = observed(pending, silver_name, rules)
-        self.store.overwrite_partitions(clean(counted, strict=True, keep=("load_id",)), silver_name, "load_id")
-        counts = observation_rows(obs, silver_name, rules)
-        self.store.append(self.spark.createDataFrame(counts, COUNT_SCHEMA), "quality_log")
+        self.store.overwrite_partitions(clean(pending, strict=True, keep=("load_id",)), silver_name, "load_id")
+        self.store.append(rule_counts(pending, silver_name, SILVER_RULES[silver_name]), "quality_log")
         self.store.append(pending_ids, f"{silver_name}_loads")
 
     def silver(self, feed: str) -> DataFrame:
@@ -175,10 +172,8 @@ def _flag_erased(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
 
 def _rewrite_without(store: Store, flagged: DataFrame, name: str) -> int:
     """Write ``flagged`` rows that are not erased as table ``name``; return the rows removed."""
-    obs = Observation(f"erase_{name}")
-    kept = flagged.observe(obs, F.count_if("_erased").alias("n")).filter(~F.col("_erased")).drop("_erased")
-    store.replace(kept, name)
-    return int(obs.get["n"])
+    store.replace(flagged.filter(~F.col("_erased")).drop("_erased"), name)
+    return flagged.filter(F.col("_erased")).count()
 
 
 def erase_users_everywhere(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,29 +95,27 @@ class BronzeFeed:
             return {"load_id": None, "files": 0, "rows": 0, "counts": {}}
         last = self.log().agg(F.max("load_id")).collect()[0][0]
         load_id = 0 if last is None else int(last) + 1
-        rows = self.parse(pending)
+        self.store.overwrite_partition(self.parse(pending), self.name, "load_id", load_id)
+        written = self.store.spark.read.parquet(f"{self.store.path(self.name)}/load_id={load_id}")
         exprs = [F.count(F.lit(1)).alias("rows")]
         for r in rules or []:
             exprs.append(F.count_if(~r.passes()).alias(f"failed_{r.name}"))
-        obs = Observation(f"load_{self.name}_{load_id}")
-        self.store.overwrite_partition(rows.observe(obs, *exprs), self.name, "load_id", load_id)
-        committed = (
-            self.store.spark.read.parquet(f"{self.store.path(self.name)}/load_id={load_id}")
-            .groupBy("source_file", "landed_at")
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
+        committed = written.groupBy("source_file", "landed_at").agg(*exprs)
         # Files whose lines were all blank still count as loaded.
         files = pending.select("source_file", "landed_at").distinct()
-        log_rows = files.join(committed, ["source_file", "landed_at"], "left").select(
+        per_file = files.join(committed, ["source_file", "landed_at"], "left").persist()
+        log_rows = per_file.select(
             F.lit(load_id).cast("bigint").alias("load_id"),
             "source_file",
             "landed_at",
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         )
         self.store.append(log_rows, self.log_name)
-        metrics = obs.get
+        totals = per_file.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_file.columns
+                                if c == "rows" or c.startswith("failed_")]).first().asDict()
+        per_file.unpersist()
         return {
             "load_id": load_id,
-            "rows": int(metrics["rows"]),
-            "counts": {k: int(v) for k, v in metrics.items() if k != "rows"},
+            "rows": int(totals["rows"]),
+            "counts": {k: int(v) for k, v in totals.items() if k != "rows"},
         }
