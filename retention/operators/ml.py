@@ -46,6 +46,7 @@ ONE_HOT_INPUTS = ["age_group", "channel", "country", "event_count", "gender", "o
 MODEL_INPUTS = NUMERIC_INPUTS + [c for c in ONE_HOT_INPUTS if c not in NUMERIC_INPUTS]
 LABEL = "churn"
 SEED = 42
+CATEGORY_PREFIX = "="
 FEATURE_TABLE_DESCRIPTION = "churn features per user"
 
 
@@ -134,7 +135,9 @@ def _scaler_sql(stats: dict[str, tuple[float | None, float | None]]) -> str:
             divisor = sd if sd not in (None, 0.0) and not math.isnan(sd) else 1.0
             expr = f"coalesce((CAST(`{c}` AS DOUBLE) - ({mean!r})) / ({divisor!r}), CAST(0.0 AS DOUBLE))"
         parts.append(f"{expr} AS `n_{c}`")
-    parts += [f"CAST(`{c}` AS STRING) AS `c_{c}`" for c in ONE_HOT_INPUTS]
+    # Category text gets a one-character prefix: MLlib rejects an empty category
+    # name, and a common prefix keeps the alphabetical order.
+    parts += [f"concat('{CATEGORY_PREFIX}', CAST(`{c}` AS STRING)) AS `c_{c}`" for c in ONE_HOT_INPUTS]
     return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
 
@@ -288,7 +291,7 @@ def export_forest(spark: SparkSession, model_path: str, model: PipelineModel, st
         trees.append((left, right, feature, threshold, categorical, left_values, prob))
     return {
         "stats": stats,
-        "labels": [list(ls) for ls in indexer.labelsArray],
+        "labels": [[label[len(CATEGORY_PREFIX):] for label in ls] for ls in indexer.labelsArray],
         "trees": trees,
     }
 

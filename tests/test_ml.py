@@ -124,3 +124,40 @@ def test_sql_function_agrees_with_model(spark, sf001):
     a = sorted(tuple(r) for r in by_sql.select(*key, "churn_prediction").collect())
     b = sorted(tuple(r) for r in by_model.select(*key, "churn_prediction").collect())
     assert a == b
+
+
+def test_scorer_handles_empty_null_and_unseen_categories(spark):
+    # Made-up feature rows: an empty channel, NULL categories and values unseen in training.
+    import random as _random
+
+    rng = _random.Random(3)
+    cols = ml.MODEL_INPUTS + ["user_id", "churn"]
+    rows = []
+    for i in range(300):
+        rows.append({
+            "event_count": rng.randint(0, 30), "gender": rng.randint(0, 1), "total_amount": rng.randint(10, 400),
+            "order_count": rng.randint(1, 6), "total_item": rng.randint(1, 12),
+            "days_since_last_activity": rng.randint(0, 300), "days_last_event": rng.randint(0, 200),
+            "days_since_creation": rng.randint(0, 900), "session_count": rng.randint(0, 9),
+            "age_group": rng.randint(0, 10), "channel": rng.choice(["WEBAPP", "MOBILE", "", None]),
+            "country": rng.choice(["FR", "USA", "SPAIN"]), "platform": rng.choice(["ios", "android", None]),
+            "user_id": f"u{i}", "churn": rng.randint(0, 1),
+        })
+    schema = ("event_count bigint, gender int, total_amount bigint, order_count bigint, total_item bigint, "
+              "days_since_last_activity int, days_last_event int, days_since_creation int, session_count bigint, "
+              "age_group int, channel string, country string, platform string, user_id string, churn int")
+    train = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    stats = ml.scaling_constants(train)
+    model = ml.fit_model(train, stats=stats)
+    store = new_store(spark, "scorer_categories")
+    model.write().overwrite().save(store.path("m"))
+    unseen = spark.createDataFrame([(5, 1, 50, 2, 3, 10, 5, 100, 2, 42, "PIGEON", None, "blackberry", "x1", 0),
+                                    (None, None, None, None, None, None, None, None, None, None, None, None, None,
+                                     "x2", 1)], schema)
+    rows_all = train.unionByName(unseen)
+    ml.register_scorer(spark, "predict_categories", ml.export_forest(spark, store.path("m"), model, stats))
+    rows_all.createOrReplaceTempView("category_rows")
+    args = ", ".join(ml.MODEL_INPUTS)
+    by_sql = {r.user_id: r.p for r in spark.sql(f"SELECT user_id, predict_categories({args}) AS p FROM category_rows").collect()}
+    by_model = {r.user_id: r.churn_prediction for r in ml.score(model, rows_all).collect()}
+    assert by_sql == by_model and len(by_sql) == 302
