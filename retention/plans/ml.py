@@ -3,6 +3,7 @@ evaluation, scoring (as a table and as a SQL function) and model search."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.ml import PipelineModel
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from retention.operators import ml
 from retention.operators.features import GOLD_COLUMNS, prepare_training_rows as prepare_rows
 from retention.plans.common import gold, new_store, start
+from retention.session import shared_folder
 from retention.plans.gold import CHURN_FEATURES_SQL
 from retention.sources.store import Store
 
@@ -55,21 +57,45 @@ def _feature_table(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     return table
 
 
-def _train(spark: SparkSession, folder: str, store: Store):
-    """Fit the churn model on the training split and save it with its input list."""
+# Bump when the model's inputs or preprocessing change, so older saved models are not loaded.
+MODEL_FORMAT = "v1"
+
+
+def model_home(spark: SparkSession, folder: str) -> Store:
+    """Where the current churn model for a data folder is published.
+
+    Scoring jobs load the model from here; training publishes to it.  It
+    sits in the shared folder, keyed by the data folder and the model format.
+    One writer at a time is assumed.
+    """
+    key = hashlib.md5(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return Store(spark, f"{shared_folder(spark)}/models/churn-{MODEL_FORMAT}-{key}")
+
+
+def _publish(model: PipelineModel, stats: dict, home: Store) -> None:
+    model.write().overwrite().save(home.path(MODEL))
+    home.set_properties(MODEL, {"inputs": json.dumps(ml.MODEL_INPUTS), "label": ml.LABEL,
+                                "scaling": json.dumps(stats)})
+
+
+def current_model(spark: SparkSession, folder: str) -> Store:
+    """The store holding the published model for ``folder``, training one if there is none."""
+    home = model_home(spark, folder)
+    if "inputs" not in home.properties(MODEL):
+        _train(spark, folder, new_store(spark, "train_churn_forest"), home)
+    return home
+
+
+def _train(spark: SparkSession, folder: str, store: Store, home: Store | None = None):
+    """Fit the churn model on the training split, save it with its input list and publish it."""
     split = ml.with_split(_feature_table(spark, folder, store))
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     stats = ml.scaling_constants(train)
     model = ml.fit_model(train, stats=stats)
-    path = store.path(MODEL)
-    model.write().overwrite().save(path)
-    store.set_properties(MODEL, {
-        "inputs": json.dumps(ml.MODEL_INPUTS),
-        "label": ml.LABEL,
-        "scaling": json.dumps(stats),
-    })
-    return model, path, train, test
+    _publish(model, stats, store)
+    _publish(model, stats, home or model_home(spark, folder))
+    return model, store.path(MODEL), train, test
 
 
 def _load(store: Store) -> tuple[PipelineModel, list[str]]:
@@ -130,28 +156,22 @@ def evaluate_churn_forest(spark: SparkSession, folder: str) -> DataFrame:
     return ml.evaluate(model, test)
 
 
-def _scored_gold(spark: SparkSession, folder: str, store: Store) -> DataFrame:
-    _train(spark, folder, store)
-    model, inputs = _load(store)
-    rows = gold(spark, folder)
-    return ml.score(model, rows).select(*GOLD_COLUMNS, "churn_prediction")
-
-
 def score_churn_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Every gold row with the saved model's prediction; the predictions table is replaced."""
+    """Every gold row with the published model's prediction; the predictions table is replaced."""
     start(spark)
-    store = new_store(spark, "score_churn_users")
-    return store.replace(_scored_gold(spark, folder, store), "churn_prediction")
+    model, _ = _load(current_model(spark, folder))
+    scored = ml.score(model, gold(spark, folder)).select(*GOLD_COLUMNS, "churn_prediction")
+    return new_store(spark, "score_churn_users").replace(scored, "churn_prediction")
 
 
 def score_via_sql_function(spark: SparkSession, folder: str, function: str = "churn_predict") -> DataFrame:
-    """Gold rows scored by the saved model exposed as a session SQL function."""
+    """Gold rows scored by the published model exposed as a session SQL function."""
     start(spark)
+    home = current_model(spark, folder)
+    model, inputs = _load(home)
+    stats = {k: tuple(v) for k, v in json.loads(home.properties(MODEL)["scaling"]).items()}
+    ml.register_scorer(spark, function, ml.export_forest(spark, home.path(MODEL), model, stats))
     store = new_store(spark, "score_via_sql_function")
-    _train(spark, folder, store)
-    model, inputs = _load(store)
-    stats = {k: tuple(v) for k, v in json.loads(store.properties(MODEL)["scaling"]).items()}
-    ml.register_scorer(spark, function, ml.export_forest(spark, store.path(MODEL), model, stats))
     view = f"gold_{store.root.rsplit('-', 1)[-1]}"
     gold(spark, folder).createOrReplaceTempView(view)
     args = ", ".join(f"`{c}`" for c in inputs)

@@ -77,16 +77,24 @@ class ChurnPipeline:
         return self.spark.createDataFrame([], "load_id bigint")
 
     def _update_silver(self, feed: str) -> None:
-        """Clean the bronze loads silver has not seen, write them, then commit them."""
+        """Clean the bronze loads silver has not seen, write them, then commit them.
+
+        Which loads are pending is decided from the two load logs (one row
+        per load), so an unchanged refresh reads no bronze rows at all.
+        """
         silver_name, clean = SILVER[feed]
-        bronze = self._bronze_with_load_ids(self.bronze[feed])
-        pending = bronze.join(self._silver_log(silver_name), "load_id", "left_anti")
-        pending_ids = pending.select("load_id").distinct()
-        if pending_ids.isEmpty():
+        bronze_ids = {BASE_LOAD, *self.bronze[feed].committed_load_ids()}
+        done = {r[0] for r in self._silver_log(silver_name).collect()} if self.store.exists(
+            f"{silver_name}_loads") else set()
+        pending_ids = sorted(bronze_ids - done)
+        if not pending_ids:
             return
+        bronze = self._bronze_with_load_ids(self.bronze[feed])
+        pending = bronze.filter(F.col("load_id").isin(pending_ids))
         self.store.overwrite_partitions(clean(pending, strict=True, keep=("load_id",)), silver_name, "load_id")
         self.store.append(rule_counts(pending, silver_name, SILVER_RULES[silver_name]), "quality_log")
-        self.store.append(pending_ids, f"{silver_name}_loads")
+        ids = self.spark.createDataFrame([(i,) for i in pending_ids], "load_id bigint")
+        self.store.append(ids, f"{silver_name}_loads")
 
     def silver(self, feed: str) -> DataFrame:
         """Committed rows of a silver table."""

@@ -55,6 +55,19 @@ class BronzeFeed:
             return self.store.spark.createDataFrame([], LOG_SCHEMA)
         return self.store.read(self.log_name)
 
+    def last_load_id(self) -> int:
+        """The highest committed load id, -1 before the first load."""
+        if not self.store.exists(self.log_name):
+            return -1
+        last = self.log().agg(F.max("load_id")).first()[0]
+        return -1 if last is None else int(last)
+
+    def committed_load_ids(self) -> list[int]:
+        """Ids of committed loads (one per load, so a short list)."""
+        if not self.store.exists(self.log_name):
+            return []
+        return sorted(r[0] for r in self.log().select("load_id").distinct().collect())
+
     def loads(self) -> DataFrame:
         """Rows of committed loads only."""
         if not self.store.exists(self.name):
@@ -93,8 +106,7 @@ class BronzeFeed:
         pending = self.new_lines(landed)
         if pending.isEmpty():
             return {"load_id": None, "files": 0, "rows": 0, "counts": {}}
-        last = self.log().agg(F.max("load_id")).collect()[0][0]
-        load_id = 0 if last is None else int(last) + 1
+        load_id = self.last_load_id() + 1
         self.store.overwrite_partition(self.parse(pending), self.name, "load_id", load_id)
         written = self.store.spark.read.parquet(f"{self.store.path(self.name)}/load_id={load_id}")
         exprs = [F.count(F.lit(1)).alias("rows")]
