@@ -115,17 +115,14 @@ class BronzeFeed:
         committed = written.groupBy("source_file", "landed_at").agg(*exprs)
         # Files whose lines were all blank still count as loaded.
         files = pending.select("source_file", "landed_at").distinct()
-        per_file = files.join(committed, ["source_file", "landed_at"], "left").persist()
-        log_rows = per_file.select(
+        log_rows = files.join(committed, ["source_file", "landed_at"], "left").select(
             F.lit(load_id).cast("bigint").alias("load_id"),
             "source_file",
             "landed_at",
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         )
         self.store.append(log_rows, self.log_name)
-        totals = per_file.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_file.columns
-                                if c == "rows" or c.startswith("failed_")]).first().asDict()
-        per_file.unpersist()
+        totals = written.agg(*exprs).first().asDict()
         return {
             "load_id": load_id,
             "rows": int(totals["rows"]),
