@@ -173,10 +173,25 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
     )
 
 
+# Training rows per partition of the laid-out training input.
+TRAINING_ROWS_PER_PARTITION = 1_000_000
+
+
+def training_layout(train: DataFrame, key: str = "user_id") -> DataFrame:
+    """Lay training rows out by key range, sorted, in a number of partitions set by their count.
+
+    MLlib draws bootstrap samples per partition, so the fitted forest depends
+    on how rows are partitioned; a layout fixed by the data alone makes the
+    same rows give the same model under any session settings.
+    """
+    parts = max(1, -(-train.count() // TRAINING_ROWS_PER_PARTITION))
+    return train.repartitionByRange(parts, key).sortWithinPartitions(key)
+
+
 def fit_model(train: DataFrame, classifier=None, stats: dict | None = None) -> PipelineModel:
     """Preprocessing and a classifier fitted together on ``train`` as one model."""
     prep = fit_preprocessing(train, stats)
-    labelled = train.withColumn(LABEL, F.col(LABEL).cast("double"))
+    labelled = training_layout(train).withColumn(LABEL, F.col(LABEL).cast("double"))
     fitted = (classifier or forest()).fit(prep.transform(labelled))
     return PipelineModel(stages=[*prep.stages, fitted])
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +51,13 @@ MODEL = "churn_model"
 
 def _feature_table(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Prepared training rows, identical rows once, key-checked, stored and read back."""
-    rows = prepare_rows(gold(spark, folder)).dropDuplicates()
-    ml.check_key(rows, "user_id")
-    table = store.replace(rows, FEATURE_TABLE)
+    # Kept for the key check and the write, so gold is computed once.
+    rows = prepare_rows(gold(spark, folder)).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ml.check_key(rows, "user_id")
+        table = store.replace(rows, FEATURE_TABLE)
+    finally:
+        rows.unpersist()
     store.set_properties(FEATURE_TABLE, {"primary_key": "user_id", "description": ml.FEATURE_TABLE_DESCRIPTION})
     return table
 
@@ -87,15 +92,19 @@ def current_model(spark: SparkSession, folder: str) -> Store:
 
 
 def _train(spark: SparkSession, folder: str, store: Store, home: Store | None = None):
-    """Fit the churn model on the training split, save it with its input list and publish it."""
+    """Fit the churn model on the training split and publish it with its input list.
+
+    The feature table is written to ``store``; the model goes to ``home``
+    (by default the published location for ``folder``).
+    """
     split = ml.with_split(_feature_table(spark, folder, store))
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     stats = ml.scaling_constants(train)
     model = ml.fit_model(train, stats=stats)
-    _publish(model, stats, store)
-    _publish(model, stats, home or model_home(spark, folder))
-    return model, store.path(MODEL), train, test
+    home = home or model_home(spark, folder)
+    _publish(model, stats, home)
+    return model, home.path(MODEL), train, test
 
 
 def _load(store: Store) -> tuple[PipelineModel, list[str]]:

@@ -102,7 +102,7 @@ def test_metrics_equal_brute_force_with_ties(spark):
 
 def test_trained_model_scores_every_row_and_reloads(spark, sf001):
     store = new_store(spark, "model_laws")
-    model, path, train, test = jobs._train(spark, sf001, store)
+    model, path, train, test = jobs._train(spark, sf001, store, home=store)
     assert train.join(test, "user_id", "inner").count() == 0
     gold = jobs.gold(spark, sf001)
     scored = ml.score(model, gold)
