@@ -30,19 +30,26 @@ def bronze_feed(spark: SparkSession, folder: str, store: Store, feed: str) -> Br
     return BronzeFeed(store, BRONZE_DATASETS[feed], read_table(spark, folder, FEED_TABLES[feed]), FEED_KINDS[feed])
 
 
-def ingest(spark: SparkSession, folder: str, store: Store, feed: str) -> BronzeFeed:
-    """Load the feed's new files into bronze and log the bronze rule counts of the load."""
+def load_feed(spark: SparkSession, folder: str, store: Store, feed: str) -> tuple[BronzeFeed, list[tuple]]:
+    """Load the feed's new files into bronze; returns the table and the load's rule counts."""
     bronze = bronze_feed(spark, folder, store, feed)
     dataset = BRONZE_DATASETS[feed]
     rules = BRONZE_RULES[dataset]
     result = bronze.load(landed_lines(spark, folder, feed), rules)
-    if result["load_id"] is not None:
-        rows = [
-            (dataset, r.name, r.action, result["rows"] - result["counts"][f"failed_{r.name}"],
-             result["counts"][f"failed_{r.name}"])
-            for r in rules
-        ]
-        store.append(spark.createDataFrame(rows, COUNT_SCHEMA), "quality_log")
+    if result["load_id"] is None:
+        return bronze, []
+    return bronze, [
+        (dataset, r.name, r.action, result["rows"] - result["counts"][f"failed_{r.name}"],
+         result["counts"][f"failed_{r.name}"])
+        for r in rules
+    ]
+
+
+def ingest(spark: SparkSession, folder: str, store: Store, feed: str) -> BronzeFeed:
+    """Load the feed's new files into bronze and log the bronze rule counts of the load."""
+    bronze, counts = load_feed(spark, folder, store, feed)
+    if counts:
+        store.append(spark.createDataFrame(counts, COUNT_SCHEMA), "quality_log")
     return bronze
 
 

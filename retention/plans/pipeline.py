@@ -11,6 +11,7 @@ appends nothing and gives the same gold rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from retention.operators.cleaning import clean_orders, clean_users
 from retention.operators.erasure import mention_keys
 from retention.operators.features import customer_features
 from retention.operators.incremental import gold_totals_by_day, merge_order_stats
-from retention.operators.quality import SILVER_RULES, rule_counts
+from retention.operators.quality import COUNT_SCHEMA, SILVER_RULES, rule_counts
 from retention.operators.snapshots import SnapshotTable
 from retention.operators.stats import event_stats, order_stats
 from retention.plans.common import gold as gold_of, new_store, start, strict_orders, strict_users
 from retention.plans.gold import CHURN_FEATURES_SQL, CLEAN_ORDERS_STRICT_SQL, CLEAN_USERS_STRICT_SQL
-from retention.plans.ingest import ingest
+from retention.plans.ingest import ingest, load_feed
 from retention.plans.tables import compliance_delete
 from retention.sources.ingest import BronzeFeed
 from retention.sources.store import Store
@@ -76,9 +77,11 @@ class ChurnPipeline:
             return self.store.read(name)
         return self.spark.createDataFrame([], "load_id bigint")
 
-    def _update_silver(self, feed: str) -> None:
+    def _update_silver(self, feed: str) -> DataFrame | None:
         """Clean the bronze loads silver has not seen, write them, then commit them.
 
+        Returns the rule counts of the rows it cleaned (None when nothing was new).
+
         Which loads are pending is decided from the two load logs (one row
         per load), so an unchanged refresh reads no bronze rows at all.
         """
@@ -88,13 +91,14 @@ class ChurnPipeline:
             f"{silver_name}_loads") else set()
         pending_ids = sorted(bronze_ids - done)
         if not pending_ids:
-            return
+            return None
         bronze = self._bronze_with_load_ids(self.bronze[feed])
         pending = bronze.filter(F.col("load_id").isin(pending_ids))
         self.store.overwrite_partitions(clean(pending, strict=True, keep=("load_id",)), silver_name, "load_id")
-        self.store.append(rule_counts(pending, silver_name, SILVER_RULES[silver_name]), "quality_log")
+        counts = rule_counts(pending, silver_name, SILVER_RULES[silver_name]).collect()
         ids = self.spark.createDataFrame([(i,) for i in pending_ids], "load_id bigint")
         self.store.append(ids, f"{silver_name}_loads")
+        return counts
 
     def silver(self, feed: str) -> DataFrame:
         """Committed rows of a silver table."""
@@ -103,10 +107,21 @@ class ChurnPipeline:
         return rows.drop("load_id")
 
     def refresh(self) -> DataFrame:
-        for feed in ("users", "orders", "events"):
-            self.bronze[feed] = ingest(self.spark, self.folder, self.store, feed)
-        for feed in ("users", "orders"):
-            self._update_silver(feed)
+        """One refresh.  The feeds are independent, so their loads (and then the
+        two silver updates) run as concurrent Spark jobs; every table has one
+        writer, and the rule counts are appended once at the end."""
+        feeds = ("users", "orders", "events")
+        with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+            loaded = list(pool.map(lambda f: load_feed(self.spark, self.folder, self.store, f), feeds))
+        counts = []
+        for feed, (bronze, rows) in zip(feeds, loaded):
+            self.bronze[feed] = bronze
+            counts += rows
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for rows in pool.map(self._update_silver, ("users", "orders")):
+                counts += [tuple(r) for r in rows or []]
+        if counts:
+            self.store.append(self.spark.createDataFrame(counts, COUNT_SCHEMA), "quality_log")
         gold = customer_features(
             self.silver("users"),
             order_stats(self.silver("orders")),
