@@ -68,8 +68,8 @@ class ChurnPipeline:
         if not self.store.exists(feed.name):
             return base
         committed = feed.log().select("load_id").distinct()
-        loads = self.store.read(feed.name).join(committed, "load_id", "left_semi")
-        return base.unionByName(loads.select(*base.columns))
+        loads = feed.load_rows().join(committed, "load_id", "left_semi")
+        return base.unionByName(feed._with_rescue(loads, keep=("load_id",)))
 
     def _silver_log(self, silver_name: str) -> DataFrame:
         name = f"{silver_name}_loads"

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from retention.operators.quality import Rule
 from retention.sources.landing import RESCUED, json_fields, parse_csv_lines, parse_json_lines
@@ -36,15 +36,28 @@ class BronzeFeed:
     name: str
     base: DataFrame
     kind: str  # "json" or "csv"
+    added: StructType | None = None  # columns added by schema evolution
 
     @property
     def schema(self) -> StructType:
-        """The bronze schema: base columns and ``_rescued_data``."""
-        return self._with_rescue(self.base).schema
-
-    @staticmethod
-    def _with_rescue(df: DataFrame) -> DataFrame:
-        return df if RESCUED in df.columns else df.withColumn(RESCUED, F.lit(None).cast("string"))
+        """The bronze schema: base columns, evolved columns, then ``_rescued_data``."""
+        fields = [f for f in self.base.schema.fields if f.name != RESCUED]
+        known = {f.name for f in fields}
+        fields += [f for f in (self.added.fields if self.added else []) if f.name not in known]
+        return StructType(fields + [StructField(RESCUED, StringType(), True)])
+
+    def evolve(self, added: StructType) -> "BronzeFeed":
+        """The same table with extra columns: later loads parse them instead of
+        rescuing them, and older rows read NULL in them."""
+        return BronzeFeed(self.store, self.name, self.base, self.kind, added)
+
+    def _with_rescue(self, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """``df`` in the bronze schema (then ``keep``): missing columns, such as
+        evolved ones or the rescue column, read NULL."""
+        return df.select(*[
+            F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in self.schema.fields
+        ], *keep)
 
     @property
     def log_name(self) -> str:
@@ -73,8 +86,13 @@ class BronzeFeed:
         if not self.store.exists(self.name):
             return self.store.spark.createDataFrame([], self.schema)
         committed = self.log().select("load_id").distinct()
-        rows = self.store.read(self.name)
-        return rows.join(committed, "load_id", "left_semi").select(*self.schema.names)
+        rows = self.load_rows().join(committed, "load_id", "left_semi")
+        return self._with_rescue(rows)
+
+    def load_rows(self) -> DataFrame:
+        """Every written load partition with its ``load_id``; loads written before
+        and after a schema change are read with their schemas merged."""
+        return self.store.spark.read.option("mergeSchema", True).parquet(self.store.path(self.name))
 
     def read(self) -> DataFrame:
         """The whole bronze table: base rows (nothing rescued) and committed loads."""

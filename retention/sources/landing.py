@@ -34,6 +34,15 @@ RESCUED = "_rescued_data"
 CSV_FIELD = '(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files below ``folder``: path, size and modification time (contents are not read).
+
+    An empty result means the feed has nothing landed.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return listing.select("path", "length", "modificationTime")
+
+
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines of every file below ``folder`` (recursively).
 
@@ -41,8 +50,8 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     are expected to be modest in size, as feed drops usually are.
     """
     files = (
-        spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.option("recursiveFileLookup", True)
+        .text(folder, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
