@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from retention.functions.columns import AS_OF, as_of_literal, days_between
 from retention.operators.cleaning import STRICT_USER_COLUMNS

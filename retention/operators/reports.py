@@ -132,3 +132,25 @@ def churn_by_country(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("country", "churn_prediction").agg(
         F.count(F.lit(1)).alias("customers")
     )
+
+
+def churn_by_signup_cohort(gold: DataFrame) -> DataFrame:
+    """Churn label rate per signup month (UTC): customers, churned and their share.
+
+    Rows with a NULL creation date form no cohort; a NULL label counts as a
+    customer but not as churned, and the rate is over labelled customers.
+    """
+    cohort = F.trunc(F.to_date("creation_date"), "month")
+    return (
+        gold.filter(F.col("creation_date").isNotNull())
+        .groupBy(cohort.alias("cohort_month"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count("churn").alias("labelled"),
+            F.sum("churn").cast("bigint").alias("churned"),
+        )
+        .select(
+            "cohort_month", "customers", "churned",
+            F.when(F.col("labelled") > 0, F.col("churned") / F.col("labelled")).alias("churn_rate"),
+        )
+    )

@@ -52,6 +52,15 @@ GROUP BY 1, 2
 """
 
 
+CHURN_BY_SIGNUP_COHORT_SQL = f"""
+WITH g AS ({CHURN_FEATURES_SQL})
+SELECT CAST(date_trunc('month', CAST(creation_date AS DATE)) AS DATE) AS cohort_month, count(*) AS customers,
+       CAST(sum(churn) AS BIGINT) AS churned,
+       CASE WHEN count(churn) > 0 THEN sum(churn) / count(churn) END AS churn_rate
+FROM g WHERE creation_date IS NOT NULL GROUP BY 1
+"""
+
+
 def _lenient_orders(spark: SparkSession, folder: str) -> DataFrame:
     return clean_orders(read_table(spark, folder, "purchases"), strict=False)
 
@@ -84,3 +93,9 @@ def report_events_by_platform(spark: SparkSession, folder: str) -> DataFrame:
     """App events by platform and the user's churn label."""
     start(spark)
     return reports.events_by_platform(read_table(spark, folder, "app_actions"), strict_users(spark, folder))
+
+
+def report_churn_by_signup_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn label rate of gold customers per signup month."""
+    start(spark)
+    return reports.churn_by_signup_cohort(gold(spark, folder))

@@ -14,6 +14,7 @@ CASES = [
     (jobs.report_customer_tenure, jobs.CUSTOMER_TENURE_SQL),
     (jobs.report_customer_tenure_monthly, jobs.CUSTOMER_TENURE_MONTHLY_SQL),
     (jobs.report_events_by_platform, jobs.EVENTS_BY_PLATFORM_SQL),
+    (jobs.report_churn_by_signup_cohort, jobs.CHURN_BY_SIGNUP_COHORT_SQL),
 ]
 
 

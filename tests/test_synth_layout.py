@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from retention.operators import layout, synth
+from retention.operators import synth
 from retention.plans import synth as jobs
 from retention.plans.common import new_store
 from retention.sources import sinks
