@@ -28,7 +28,7 @@ from retention.plans.common import gold as gold_of, new_store, start, strict_ord
 from retention.plans.gold import CHURN_FEATURES_SQL, CLEAN_ORDERS_STRICT_SQL, CLEAN_USERS_STRICT_SQL
 from retention.plans.ingest import ingest, load_feed
 from retention.plans.tables import compliance_delete
-from retention.sources.ingest import BronzeFeed
+from retention.sources.ingest import BASE_LOAD, BronzeFeed
 from retention.sources.store import Store
 from retention.sources.tables import read_table
 
@@ -53,7 +53,6 @@ FROM days LEFT JOIN g ON g.d = days.d GROUP BY days.d
 """
 
 SILVER = {"users": ("churn_users", clean_users), "orders": ("churn_orders", clean_orders)}
-BASE_LOAD = -1  # load id given to the rows of the base bronze table
 
 
 class ChurnPipeline:
@@ -67,7 +66,7 @@ class ChurnPipeline:
         base = feed._with_rescue(feed.base).withColumn("load_id", F.lit(BASE_LOAD).cast("bigint"))
         if not self.store.exists(feed.name):
             return base
-        committed = feed.log().select("load_id").distinct()
+        committed = feed.load_log().select("load_id").distinct()
         loads = feed.load_rows().join(committed, "load_id", "left_semi")
         return base.unionByName(feed._with_rescue(loads, keep=("load_id",)))
 

@@ -26,6 +26,7 @@ from retention.sources.landing import RESCUED, json_fields, parse_csv_lines, par
 from retention.sources.store import Store
 
 LOG_SCHEMA = "load_id bigint, source_file string, landed_at timestamp_ntz, rows bigint"
+BASE_LOAD = -1  # load id under which the base table's files are recorded
 
 
 @dataclass
@@ -71,21 +72,26 @@ class BronzeFeed:
     def last_load_id(self) -> int:
         """The highest committed load id, -1 before the first load."""
         if not self.store.exists(self.log_name):
-            return -1
+            return BASE_LOAD
         last = self.log().agg(F.max("load_id")).first()[0]
-        return -1 if last is None else int(last)
+        return BASE_LOAD if last is None else int(last)
 
     def committed_load_ids(self) -> list[int]:
-        """Ids of committed loads (one per load, so a short list)."""
+        """Ids of committed loads (one per load, so a short list); the base is not a load."""
         if not self.store.exists(self.log_name):
             return []
-        return sorted(r[0] for r in self.log().select("load_id").distinct().collect())
+        ids = self.log().filter(F.col("load_id") > BASE_LOAD).select("load_id").distinct().collect()
+        return sorted(r[0] for r in ids)
+
+    def load_log(self) -> DataFrame:
+        """Files added by loads (not the base), with their load id and rows."""
+        return self.log().filter(F.col("load_id") > BASE_LOAD)
 
     def loads(self) -> DataFrame:
         """Rows of committed loads only."""
         if not self.store.exists(self.name):
             return self.store.spark.createDataFrame([], self.schema)
-        committed = self.log().select("load_id").distinct()
+        committed = self.load_log().select("load_id").distinct()
         rows = self.load_rows().join(committed, "load_id", "left_semi")
         return self._with_rescue(rows)
 
@@ -98,14 +104,25 @@ class BronzeFeed:
         """The whole bronze table: base rows (nothing rescued) and committed loads."""
         return self._with_rescue(self.base).unionByName(self.loads())
 
-    def loaded_files(self) -> DataFrame:
-        """Names of files already in bronze."""
-        return (
-            self.base.select("source_file")
-            .unionByName(self.log().select("source_file"))
-            .distinct()
+    def register_base(self) -> None:
+        """Record the base table's files in the load log (as load -1), once.
+
+        Afterwards the set of loaded files comes from the log alone, so a
+        refresh never rescans the base table to learn what is loaded.
+        """
+        if self.store.exists(self.log_name):
+            return
+        files = self.base.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+        self.store.append(
+            files.select(F.lit(BASE_LOAD).cast("bigint").alias("load_id"), "source_file", "landed_at", "rows"),
+            self.log_name,
         )
 
+    def loaded_files(self) -> DataFrame:
+        """Names of files already in bronze (base and committed loads)."""
+        self.register_base()
+        return self.log().select("source_file").distinct()
+
     def new_lines(self, landed: DataFrame) -> DataFrame:
         """Landed lines of files not yet loaded."""
         return landed.join(self.loaded_files(), "source_file", "left_anti")
