@@ -88,14 +88,16 @@ class SnapshotTable:
         """Copy one state into an independent table of ``target``."""
         return target.replace(self.as_of_version(version), name)
 
-    def rewrite_all(self, keep, operation: str = "ERASE") -> None:
+    def rewrite_all(self, keep) -> int:
         """Rewrite every saved state through ``keep`` (a DataFrame -> DataFrame function).
 
-        Used for erasure: old states must not keep rows that were erased.  The
-        rewritten states go to a new partition folder set, then the table is
-        pointed at it by name.
+        Used for erasure: no earlier state may keep rows that were erased.  The
+        kept rows are staged in a separate table first (a table cannot be
+        overwritten while it is read), then written back over all states.
+        Returns the number of rows removed across the states.
         """
-        rewritten = keep(self.store.read(self.name))
-        new_name = f"{self.name}_{operation.lower()}"
-        self.store.replace(rewritten, new_name, partition_by=["snapshot_id"])
-        self.name = new_name
+        before = self.store.read(self.name).count()
+        staged = f"{self.name}_staged"
+        self.store.replace(keep(self.store.read(self.name)), staged, partition_by=["snapshot_id"])
+        after = self.store.replace(self.store.read(staged), self.name, partition_by=["snapshot_id"]).count()
+        return before - after

@@ -232,9 +232,11 @@ def erase_users_everywhere(spark: SparkSession, folder: str) -> DataFrame:
     flagged = lines.join(hits, key, "left").withColumn("_erased", F.coalesce("_erased", F.lit(False)))
     removed["feed_lines"] = _rewrite_without(store, flagged, "feed_lines")
 
-    history.rewrite_all(lambda states: states.join(ids, states["user_id"] == ids["id"], "left_anti"))
+    states_removed = history.rewrite_all(
+        lambda states: states.join(ids, states["user_id"] == ids["id"], "left_anti")
+    )
 
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    audit = spark.createDataFrame([(n, r, now) for n, r in removed.items()], ERASURE_AUDIT_SCHEMA)
-    store.append(audit, "erasure_audit")
-    return store.read("erasure_audit").select("table_name", "rows_removed")
+    audit_rows = [(n, r, now) for n, r in removed.items()] + [(history.name, states_removed, now)]
+    store.append(spark.createDataFrame(audit_rows, ERASURE_AUDIT_SCHEMA), "erasure_audit")
+    return spark.createDataFrame([(n, r) for n, r in removed.items()], "table_name string, rows_removed bigint")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import duckdb
 import pandas as pd
 import pytest
@@ -74,3 +76,14 @@ def test_backfill_last_day_is_the_gold_table(spark, odd):
 def test_erasure_counts_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(jobs.erase_users_everywhere(spark, folder), jobs.ERASE_USERS_EVERYWHERE_SQL, folder)
+
+
+def test_erasure_leaves_no_saved_state_with_erased_ids(spark, odd):
+    jobs.erase_users_everywhere(spark, odd)
+    ids = {r.id for r in jobs.erased_ids(spark.read.parquet(f"{odd}/shopper_updates.parquet")).collect()}
+    root = spark.conf.get("spark.checkpoint.dir")
+    folders = glob.glob(f"{root}/runs/erase_users_everywhere-*/churn_users_states")
+    assert ids and folders
+    for folder in folders:
+        states = spark.read.parquet(folder)
+        assert states.filter(F.col("user_id").isin(list(ids))).count() == 0
