@@ -63,7 +63,7 @@ def _feature_table(spark: SparkSession, folder: str, store: Store) -> DataFrame:
 
 
 # Bump when the model's inputs or preprocessing change, so older saved models are not loaded.
-MODEL_FORMAT = "v1"
+MODEL_FORMAT = "v2"
 
 
 def model_home(spark: SparkSession, folder: str) -> Store:
