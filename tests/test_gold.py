@@ -21,3 +21,17 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), sql, folder)
+
+
+def test_approximate_session_counts_within_error(spark, sf001):
+    exact = {r.user_id: r.session_count for r in jobs.user_event_stats(spark, sf001).collect()}
+    approx = {r.user_id: r.approx_session_count for r in jobs.approx_user_event_stats(spark, sf001).collect()}
+    assert exact.keys() == approx.keys()
+    errors = []
+    for user, n in exact.items():
+        if n == 0:
+            assert approx[user] == 0
+            continue
+        errors.append(abs(approx[user] - n) / n)
+    assert max(errors) <= 0.15
+    assert sum(1 for e in errors if e <= 0.05) >= 0.99 * len(errors)

@@ -161,3 +161,18 @@ def test_scorer_handles_empty_null_and_unseen_categories(spark):
     by_sql = {r.user_id: r.p for r in spark.sql(f"SELECT user_id, predict_categories({args}) AS p FROM category_rows").collect()}
     by_model = {r.user_id: r.churn_prediction for r in ml.score(model, rows_all).collect()}
     assert by_sql == by_model and len(by_sql) == 302
+
+
+def test_split_label_rates_and_train_only_fitting(spark, sf001):
+    store = new_store(spark, "split_laws")
+    model, _, train, test = jobs._train(spark, sf001, store, home=store)
+    whole = train.unionByName(test)
+    rate = whole.agg(F.avg("churn")).first()[0]
+    for part in (train, test):
+        n = part.count()
+        assert abs(part.agg(F.avg("churn")).first()[0] - rate) <= 4 / math.sqrt(n)
+    stored = jobs._load(store)[0]
+    fitted = {r.feature: r.mean for r in ml.preprocessing_stats(train).collect()}
+    statement = stored.stages[0].getStatement()
+    for feature, mean in fitted.items():
+        assert repr(mean) in statement  # scaling constants come from training rows only

@@ -56,6 +56,10 @@ def test_generated_orders_and_events(spark):
     assert orders.filter((F.col("amount") / F.col("item_count") < 10) | (F.col("amount") / F.col("item_count") > 40)).count() == 0
     events = synth.generate_events(orders, host="https://shop.example")
     assert events.count() == orders.count()
+    platforms = {r.platform: r["count"] for r in events.groupBy("platform").count().collect()}
+    n_events = sum(platforms.values())
+    assert abs(platforms["ios"] / n_events - 50 / 91) <= 0.01
+    assert abs(platforms["android"] / n_events - 10 / 91) <= 0.01
     assert events.filter(~F.col("url").startswith("https://shop.example/")).count() == 0
     orders.unpersist()
 
