@@ -176,3 +176,51 @@ def test_landed_file_listing(spark, odd):
     n_bronze = sum(con.execute(f"SELECT count(*) FROM read_parquet('{odd}/{t}.parquet')").fetchone()[0]
                    for t in TABLE.values())
     assert sum(r.records for r in rows) == n_lines + n_bronze
+
+
+def _python_inferred(folder):
+    con = duckdb.connect()
+    lines = con.execute(f"SELECT feed, line_no, line FROM read_parquet('{folder}/feed_lines.parquet')").fetchall()
+    kinds = {}
+    for feed, no, line in lines:
+        if feed == "events":
+            if no == 1:
+                for name in next(csv.reader([line])):
+                    kinds.setdefault((feed, name), set()).add("str")
+            continue
+        try:
+            obj = json.loads(line)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k, v in obj.items():
+            kind = ("null" if v is None else "bool" if isinstance(v, bool)
+                    else "num" if isinstance(v, (int, float)) else "str")
+            kinds.setdefault((feed, k), set()).add(kind)
+    out = {}
+    for key, ks in kinds.items():
+        ks = ks - {"null"}
+        out[key] = "double" if ks == {"num"} else "boolean" if ks == {"bool"} else "string"
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_inferred_schema_equals_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = {(r.feed, r.column_name): r.data_type for r in jobs.infer_feed_schema(spark, folder).collect()}
+    assert got == _python_inferred(folder)
+
+
+def test_evolved_schema_adds_only_new_columns(spark, odd):
+    rows = jobs.evolve_feed_schema(spark, odd).collect()
+    inferred = _python_inferred(odd)
+    for r in rows:
+        table = spark.read.parquet(f"{odd}/{TABLE[r.feed]}.parquet")
+        if r.is_new:
+            assert r.column_name not in table.columns and r.column_name != "_rescued_data"
+            assert inferred[(r.feed, r.column_name)] == r.data_type
+        else:
+            assert r.column_name in table.columns + ["_rescued_data"]
+    assert {(r.feed, r.column_name) for r in rows if r.is_new} == {
+        k for k in inferred if k[1] not in spark.read.parquet(f"{odd}/{TABLE[k[0]]}.parquet").columns}
