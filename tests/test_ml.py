@@ -176,3 +176,13 @@ def test_split_label_rates_and_train_only_fitting(spark, sf001):
     statement = stored.stages[0].getStatement()
     for feature, mean in fitted.items():
         assert repr(mean) in statement  # scaling constants come from training rows only
+
+
+def test_model_search_chooses_exactly_the_best(spark, sf001):
+    rows = jobs.select_best_churn_model(spark, sf001).collect()
+    assert len(rows) >= 2 and "random_forest(trees=100,depth=10)" in {r.candidate for r in rows}
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1
+    best = max(r.validation_roc_auc for r in rows)
+    ties = sorted(r.candidate for r in rows if r.validation_roc_auc == best)
+    assert chosen[0].candidate == ties[0]
