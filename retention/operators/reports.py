@@ -5,7 +5,7 @@ so the plans shuffle at most one row per user and month from each map task,
 whatever the skew of the order stream.  Periods:
 
 * ``month_number`` -- the highest month number (1-12) over all orders, every
-  year of that month counting (how the original report is written);
+  year of that month counting (so on data spanning years it sums every such month);
 * ``calendar_month`` -- the latest (year, month) present.
 """
 
@@ -82,8 +82,8 @@ def customers_at_risk(predictions: DataFrame) -> DataFrame:
 def customer_tenure(gold: DataFrame, merge_buckets: bool = False) -> DataFrame:
     """Customers by tenure (thirty-day units) and churn label, tenure under 1000 days.
 
-    By default groups are per distinct day count and label, as the original
-    query groups them, so one thirty-day unit can appear on several rows.
+    By default groups are per distinct day count and label (the label shown
+    is the thirty-day unit), so one unit can appear on several rows.
     ``merge_buckets`` gives one row per unit and label instead.
     """
     recent = gold.filter(F.col("days_since_creation") < 1000)

@@ -78,7 +78,7 @@ def report_total_mrr_calendar_month(spark: SparkSession, folder: str) -> DataFra
 
 
 def report_customer_tenure(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers by tenure and label, grouped per day count as the original query does."""
+    """Customers by tenure and label, one group per distinct day count and label."""
     start(spark)
     return reports.customer_tenure(gold(spark, folder), merge_buckets=False)
 
