@@ -47,21 +47,22 @@ def write_compacted(df: DataFrame, path: str, source_bytes: int, target_bytes: i
     writer.parquet(path)
 
 
-def range_buckets(df: DataFrame, col: str, bits: int, sample_rows: int = 20_000, seed: int = 42) -> list:
-    """Boundaries splitting ``col`` into 2^bits ranges, from a bounded sample.
+def range_buckets(df: DataFrame, cols: list[str], bits: int, sample_rows: int = 20_000,
+                  seed: int = 42) -> dict[str, list]:
+    """Boundaries splitting each column into 2^bits ranges, from one bounded sample.
 
-    The sample holds about ``sample_rows`` rows whatever the table size; the
-    boundaries are its quantiles, so only they reach the driver.
+    The sample holds about ``sample_rows`` rows whatever the table size; only
+    the sampled values of the clustering columns reach the driver.
     """
     total = df.count()
     fraction = min(1.0, sample_rows / max(total, 1))
-    values = sorted(
-        r[0] for r in df.select(col).filter(F.col(col).isNotNull()).sample(fraction=fraction, seed=seed).collect()
-    )
+    sample = df.select(*cols).sample(fraction=fraction, seed=seed).collect()
     k = 1 << bits
-    if not values:
-        return []
-    return sorted({values[min(len(values) - 1, (i * len(values)) // k)] for i in range(1, k)})
+    out = {}
+    for i, c in enumerate(cols):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        out[c] = sorted({values[min(len(values) - 1, (j * len(values)) // k)] for j in range(1, k)}) if values else []
+    return out
 
 
 def bucket_of(col: str, boundaries: list) -> Column:
@@ -91,6 +92,7 @@ def zorder(df: DataFrame, cols: list[str], files: int, bits: int = 8) -> DataFra
     the range indexes are bit-interleaved into a z-value, and rows are
     range-partitioned and sorted on it.
     """
-    buckets = [bucket_of(c, range_buckets(df, c, bits)) for c in cols]
+    bounds = range_buckets(df, cols, bits)
+    buckets = [bucket_of(c, bounds[c]) for c in cols]
     clustered = df.withColumn("_z", z_value(buckets, bits))
     return clustered.repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
