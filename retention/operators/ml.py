@@ -166,10 +166,15 @@ def fit_preprocessing(train: DataFrame, stats: dict | None = None) -> PipelineMo
 
 
 def forest(seed: int = SEED) -> RandomForestClassifier:
-    """The churn forest: 100 trees, depth at most 10, sqrt of the inputs per split."""
+    """The churn forest: 100 trees, depth at most 10, sqrt of the inputs per split.
+
+    Node ids are cached per row (the same trees, fewer passes over the
+    data); with a checkpoint directory set, that cache is checkpointed every
+    ten iterations, so a lost executor does not replay the whole lineage.
+    """
     return RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=100, maxDepth=10,
-        featureSubsetStrategy="sqrt", seed=seed,
+        featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True, checkpointInterval=10,
     )
 
 
@@ -234,7 +239,8 @@ def candidates() -> dict:
         "logistic_regression(reg=0.01)": LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=0.01),
         "random_forest(trees=100,depth=10)": forest(),
         "random_forest(trees=50,depth=5)": RandomForestClassifier(
-            featuresCol="features", labelCol=LABEL, numTrees=50, maxDepth=5, featureSubsetStrategy="sqrt", seed=SEED),
+            featuresCol="features", labelCol=LABEL, numTrees=50, maxDepth=5, featureSubsetStrategy="sqrt", seed=SEED,
+            cacheNodeIds=True),
     }
 
 
