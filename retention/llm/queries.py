@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention.llm.exact_dedup import exact_duplicates
+from retention.llm.line_dedup import drop_common_lines
 from retention.llm.packing import pack_documents
+from retention.llm.simhash import simhash_groups
 from retention.llm.token_counts import count_tokens
 from retention.llm.tokens import tokenizer_file
 
@@ -24,3 +27,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is over 512 tokens."""
     counts = count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which copy of its text stays."""
+    return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many lines are shared by ten or more documents, and a digest of the rest."""
+    kept = drop_common_lines(_table(spark, folder, "documents"), min_documents=10, min_chars=1)
+    return kept.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash_groups(_table(spark, folder, "documents"), shingle=3, radius=3)
