@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.line_dedup import drop_common_lines
+from retention.llm.license_scan import scan_licenses
 from retention.llm.packing import pack_documents
 from retention.llm.simhash import simhash_groups
 from retention.llm.token_counts import count_tokens
 from retention.llm.tokens import tokenizer_file
+from retention.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +45,20 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash_groups(_table(spark, folder, "documents"), shingle=3, radius=3)
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and wordings in every document."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a network that never sees the held-out third of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out)
+    model = train_toxicity(docs.join(labels, "doc_id"))
+    scored = score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
