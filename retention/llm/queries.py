@@ -10,6 +10,7 @@ from retention.llm.line_dedup import drop_common_lines
 from retention.llm.license_scan import scan_licenses
 from retention.llm.packing import pack_documents
 from retention.llm.simhash import simhash_groups
+from retention.llm.substring_dedup import drop_repeated_passages
 from retention.llm.token_counts import count_tokens
 from retention.llm.tokens import tokenizer_file
 from retention.llm.toxicity import score_toxicity, train_toxicity
@@ -62,3 +63,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many words belong to 20-word windows seen earlier, and a digest of the rest."""
+    kept = drop_repeated_passages(_table(spark, folder, "documents"), window=20)
+    return kept.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
