@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention.llm.decontamination import find_contamination
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.line_dedup import drop_common_lines
 from retention.llm.license_scan import scan_licenses
@@ -69,3 +70,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many words belong to 20-word windows seen earlier, and a digest of the rest."""
     kept = drop_repeated_passages(_table(spark, folder, "documents"), window=20)
     return kept.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
