@@ -9,6 +9,7 @@ from retention.llm.decontamination import find_contamination
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.line_dedup import drop_common_lines
 from retention.llm.license_scan import scan_licenses
+from retention.llm.lm_scoring import score_documents
 from retention.llm.packing import pack_documents
 from retention.llm.simhash import simhash_groups
 from retention.llm.substring_dedup import drop_repeated_passages
@@ -75,3 +76,13 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model that has not learnt from the held-out seventh."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = score_documents(
+        docs, learn=~held_out, tokenizer=tokenizer_file("word_bpe_49k.json"), start_id=49406, end_id=49407
+    )
+    return scores.withColumn("held_out", held_out)
