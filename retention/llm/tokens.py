@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-
-import numpy as np
+from unicodedata import is_normalized
 
 #: Before a single space between two visible characters every pre-tokeniser of the supported kind breaks.
 WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
@@ -20,12 +20,20 @@ class _OddSpacing(Exception):
     """A text has spaces that do not stand singly between two visible characters."""
 
 
+def _byte_letters() -> dict[int, int]:
+    """The printable stand-ins that byte-level BPE vocabularies use for bytes: unprintable ones move up from 256."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
 class WordMemo(dict):
     """Maps a word that follows a space to its token ids, as little-endian 32-bit integers.
 
     Byte-level and word-level BPE tokenisers cut a text into words before they merge anything, so the ids of
-    a text are those of its words in order.  The library encodes each word once; the memo is emptied when it
-    reaches MEMO_WORDS, which bounds memory and changes no result.
+    a text are those of its words in order.  The library encodes each word once, and words of letters only go
+    straight to its BPE model.  The memo is emptied when it reaches MEMO_WORDS, which bounds memory and
+    changes no result.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,24 +43,44 @@ class WordMemo(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.folds_case = self.plain("The Xy") == self.plain("the xy")
+        self.space = "" if self.plain(" the") == self.plain("the") else chr(self.letters[32])
+        self.marks = {mark: self.plain(mark) for mark in ".,\n"}
+        self.direct = True
+        self.direct = all(
+            self._piece(word, lead) == self.plain(lead + word) for word in ("the", "Ab", "été", "ñandú") for lead in ("", " ")
+        )
 
     def plain(self, text: str) -> bytes:
         """The ids of a text as the library gives them."""
-        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, word: str, lead: str) -> bytes:
+        """The ids of a word, or of a line break, after a space or nothing."""
+        if word in self.marks and not lead:
+            return self.marks[word]
+        if not (self.direct and word.isalpha() and is_normalized("NFC", word)):
+            return self.plain(lead + word)
+        if self.folds_case and not word.islower():
+            word = "".join([c.lower() for c in word])
+            if not word.isalpha():
+                return self.plain(lead + word)
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.model.tokenize(self.space + shown if lead else shown)
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if word == "" or word[0].isspace() or word[-1].isspace():
             raise _OddSpacing
-        if word[-1] in ".," and word[:-1].isalpha():
-            ids = self[word[:-1]] + self.plain(word[-1])
-        elif self.folds_case and word.isascii() and word != word.lower():
-            ids = self[word.lower()]
+        # Lower-casing a dotted capital I leaves a mark that would join the full stop.
+        if word[-1] in ".," and word[:-1].isalpha() and "İ" not in word:
+            ids = self[word[:-1]] + self.marks[word[-1]]
         elif "\n" in word:
             first, *rest = LINE_BREAKS.split(word)
-            ids = self[first] + b"".join(map(self.plain, rest)) if rest else self.plain(" " + word)
+            ids = self[first] + b"".join([self._piece(x, "") for x in rest]) if rest else self.plain(" " + word)
         else:
-            ids = self.plain(" " + word)
+            ids = self._piece(word, " ")
         if len(word) <= 64:
             self[word] = ids
         return ids
