@@ -13,7 +13,7 @@ WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 #: A single line break between two visible characters is a piece of its own.
 LINE_BREAKS = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 #: Words remembered by one Python worker (about 150 bytes each).
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 1_500_000
 
 
 class _OddSpacing(Exception):
@@ -87,13 +87,15 @@ class WordMemo(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each."""
+        if not text:
+            return b""
         if len(self) > MEMO_WORDS:
             self.clear()
         first, space, rest = text.partition(" ")
         if not space or not first or first[-1].isspace():
             return self._encode_slowly(text)
         try:
-            return self.plain(first) + b"".join(map(self.__getitem__, rest.split(" ")))
+            return self._piece(first, "") + b"".join(map(self.__getitem__, rest.split(" ")))
         except _OddSpacing:
             return self._encode_slowly(text)
 
