@@ -17,7 +17,7 @@ from retention.llm.toxicity import rejected, score_toxicity, train_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity threshold of their language; the network learns from all labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity(docs.join(labels, "doc_id"))
+    model = train_toxicity(docs, labels)
     return score_toxicity(docs, model).filter(~rejected(model)).select(docs.columns)
 
 

@@ -99,8 +99,9 @@ def score_documents(
     training = rows.filter("learn")
     words = stored(count_words(training), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    drawn = training.orderBy(F.xxhash64(F.col("id").cast("string")), "text").limit(sample).select("text").toPandas()
+    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
+    chosen = training.select("id").orderBy(F.xxhash64(F.col("id").cast("string"))).limit(sample).distinct()
+    drawn = training.join(F.broadcast(chosen), "id").orderBy("id", "text").select("text").toArrow().to_pandas()
     memo = word_memo(tokenizer)
     texts = [_ids(memo, x, start_id, end_id) for x in drawn["text"]] or [np.array([start_id, end_id])]
     subwords = count_subwords(words.filter(F.col("word") != END.decode()), tokenizer)

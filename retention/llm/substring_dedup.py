@@ -19,7 +19,7 @@ FILTER_BITS = 1 << 27
 #: Words that one FM-index holds, about.
 SHARD_WORDS = 400_000
 #: A short sequence with more surroundings than this is split by whole windows.
-HOT = 2000
+HOT = 50_000
 
 
 class FmIndex:
@@ -114,8 +114,8 @@ def _repeated_filter(anchors: DataFrame) -> np.ndarray:
         F.expr(f"bit_or(shiftleft(1L, cast(pmod(anchor, {FILTER_BITS}) & 63 as int)))").alias("bits")
     )
     bits = np.zeros(FILTER_BITS // 64, np.int64)
-    slots = filled.toPandas()
-    bits[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64)
+    slots = filled.toArrow()
+    bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
     return bits
 
 
