@@ -28,13 +28,13 @@ class AttentionModel:
         w = self.weights
         state = w["embedding"][ids] + w["place"][: ids.shape[1]]
         query, key, value = state @ w["query"], state @ w["key"], state @ w["value"]
-        attention = np.exp(np.minimum(query @ key.transpose(0, 2, 1), 30))
+        attention = np.exp(np.clip(query @ key.transpose(0, 2, 1), -30, 30))
         attention *= np.tri(ids.shape[1], dtype=np.float32)
         attention /= attention.sum(axis=2, keepdims=True)
         mixed = attention @ value
         hidden = np.maximum(state + mixed, 0)
         both = np.concatenate([state, hidden], axis=2)
-        return both @ w["output"] + w["bias"], (state, query, key, value, attention, hidden, both)
+        return np.clip(both @ w["output"] + w["bias"], -60, 60), (state, query, key, value, attention, hidden, both)
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text; the first id of a text is given, not scored.
