@@ -18,6 +18,8 @@ AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0)
 # the lenient form (used by the scoring-side cleaning) accepts one or two.
 RAW_DATE_STRICT = "MM-dd-yyyy HH:mm:ss"
 RAW_DATE_LENIENT = "MM-dd-yyyy H:mm:ss"
+# The date parser alone would also take longer hours and signed five-digit years.
+RAW_DATE_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -40,7 +42,8 @@ def parse_raw_date(c: str | Column, pattern: str = RAW_DATE_STRICT) -> Column:
     The parse is strict: fixed-width fields, nothing before or after, and real
     calendar times only (no 30 February, no month 13).
     """
-    return F.try_to_timestamp(_col(c), F.lit(pattern))
+    text = _col(c)
+    return F.when(text.rlike(RAW_DATE_SHAPE), F.try_to_timestamp(text, F.lit(pattern)))
 
 
 def cast_int(c: str | Column) -> Column:
@@ -54,6 +57,8 @@ def as_of_literal(as_of: dt.datetime | str | None = None) -> Column:
         return F.current_timestamp()
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
+    if as_of.tzinfo is None:  # times without a zone mean UTC, whatever zone this machine is in
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
     return F.lit(as_of).cast("timestamp")
 
 

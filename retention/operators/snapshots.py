@@ -52,12 +52,12 @@ class SnapshotTable:
         """Save ``df`` as the next state and append its audit row; returns its number."""
         last, last_saved = self._last()
         version = last + 1
-        self.store.append(df.withColumn("snapshot_id", F.lit(version).cast("bigint")),
-                          self.name, partition_by=["snapshot_id"])
+        # A save that stopped before its audit row is redone in place.
+        self.store.overwrite_partition(df, self.name, "snapshot_id", version)
         rows = self.as_of_version(version).count()  # a pruned read of the new partition
-        saved_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if last_saved is not None and saved_at <= last_saved:
-            saved_at = last_saved + dt.timedelta(microseconds=1)
+        saved_at = dt.datetime.now(dt.timezone.utc)
+        if last_saved is not None and saved_at <= last_saved.astimezone(dt.timezone.utc):
+            saved_at = last_saved.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1)
         audit = self.spark.createDataFrame([(version, saved_at, operation, rows)], HISTORY_SCHEMA)
         self.store.append(audit, self.history_name)
         return version

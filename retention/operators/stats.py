@@ -15,6 +15,9 @@ from retention.functions.columns import parse_raw_date
 ORDER_STAT_COLUMNS = ["order_count", "total_amount", "total_item", "last_transaction"]
 EVENT_STAT_COLUMNS = ["platform", "event_count", "session_count", "last_event"]
 
+#: Log2 of the buckets of a session sketch.
+SKETCH_BITS = 14
+
 
 def order_stats(orders: DataFrame) -> DataFrame:
     """Per ``user_id`` of strict orders: order count, summed amount and items, latest order."""
@@ -26,7 +29,7 @@ def order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def event_stats(events: DataFrame, approx_sessions: bool = False, rsd: float = 0.01) -> DataFrame:
+def event_stats(events: DataFrame, approx_sessions: bool = False) -> DataFrame:
     """Per ``user_id`` of bronze events (NULL is a group of its own).
 
     * ``platform``: platform of the first event by (parsed date, event_id,
@@ -38,8 +41,8 @@ def event_stats(events: DataFrame, approx_sessions: bool = False, rsd: float = 0
     (user, session), shuffled on both columns so one user's sessions spread
     over many tasks, then per user, where partial aggregation leaves one row
     per user and map task.  With ``approx_sessions`` the count is a
-    HyperLogLog++ sketch (``approx_count_distinct``), a single mergeable
-    aggregate whose error is bounded by ``rsd``.
+    HyperLogLog sketch, a single mergeable aggregate that keeps small counts
+    exactly and errs by about 1% on large ones.
     """
     parsed = events.select(
         "user_id",
@@ -54,7 +57,7 @@ def event_stats(events: DataFrame, approx_sessions: bool = False, rsd: float = 0
         return parsed.groupBy("user_id").agg(
             F.min("first_key").getField("platform").alias("platform"),
             F.count(F.lit(1)).alias("event_count"),
-            F.approx_count_distinct("session_id", rsd).alias("approx_session_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("session_id", SKETCH_BITS)).alias("approx_session_count"),
             F.max(F.col("first_key").getField("ts")).alias("last_event"),
         )
     per_session = parsed.groupBy("user_id", "session_id").agg(

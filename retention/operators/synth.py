@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.functions.columns import AS_OF, RAW_DATE_STRICT, key_uniform
+from retention.functions.columns import AS_OF, RAW_DATE_STRICT, as_of_literal, key_uniform
 
 # Signup cohorts: old accounts (created 2012-2015), then 23 monthly cohorts of
 # 2000 + 200 i users created in the 30 days starting 30 (24 - i) days before the as-of date.
@@ -102,7 +102,7 @@ def generate_users(spark: SparkSession, scale: float, as_of: dt.datetime = AS_OF
     number = (F.floor(key_uniform(idx, seed, "number") * 900) + 100).cast("string")
     street = F.element_at(F.array(*[F.lit(s) for s in STREETS]),
                           F.floor(key_uniform(idx, seed, "street") * len(STREETS)).cast("int") + 1)
-    month_before = (as_of - dt.timedelta(days=31)).replace(day=1) if as_of.day == 1 else as_of.replace(day=1)
+    month_before = (as_of - dt.timedelta(days=1)).replace(day=1)
     return rows.select(
         nullable(uuid_text(idx, seed, "user"), idx, seed, "user").alias("id"),
         first.alias("firstname"),
@@ -153,7 +153,7 @@ def generate_orders(users: DataFrame, as_of: dt.datetime = AS_OF, seed: int = 42
     key = F.concat_ws(":", "_key", F.col("_k").cast("string"))
     items = weighted_choice(key, ITEM_COUNTS, seed, "items")
     price = F.floor(key_uniform(key, seed, "price") * 31) + 10
-    start = (as_of - dt.timedelta(days=31)).replace(day=1) if as_of.day == 1 else as_of.replace(day=1)
+    start = (as_of - dt.timedelta(days=1)).replace(day=1)
     return orders.select(
         F.col("id").alias("user_id"),
         nullable(uuid_text(key, seed, "order"), key, seed, "order").alias("id"),
@@ -177,7 +177,7 @@ def generate_events(orders: DataFrame, host: str = "https://shop.example", per_o
     section = F.element_at(F.array(*[F.lit(s) for s in SECTIONS]),
                            F.floor(key_uniform(key, seed, "section") * len(SECTIONS)).cast("int") + 1)
     raw_url = F.concat(F.lit("http://origin.invalid/"), section, F.lit("/"), F.lower(word(key, seed, "page")))
-    start = (as_of - dt.timedelta(days=31)).replace(day=1) if as_of.day == 1 else as_of.replace(day=1)
+    start = (as_of - dt.timedelta(days=1)).replace(day=1)
     return events.select(
         "user_id",
         nullable(uuid_text(key, seed, "event"), key, seed, "event").alias("event_id"),
@@ -216,7 +216,7 @@ def churn_rule_hits(users: DataFrame, orders: DataFrame, events_by_user: DataFra
     )
     n, items, p, g, y = F.col("n"), F.col("items"), F.col("p"), F.col("gender"), F.col("age_group")
     a = F.coalesce(F.col("a"), F.lit(0))
-    d = days_between(F.lit(as_of).cast("timestamp"), parse_raw_date("creation_date"))
+    d = days_between(as_of_literal(as_of), parse_raw_date("creation_date"))
     rules = [
         (n >= 5) & (p == "ios"),
         (n == 3) & (g == 0),

@@ -128,9 +128,15 @@ def compact_table_files(spark: SparkSession, folder: str, target_bytes: int = la
     return store.read("app_actions")
 
 
-def zorder_users(spark: SparkSession, folder: str, files: int = 64) -> DataFrame:
-    """Strict users clustered on user_id, firstname and lastname, at a new location."""
+def zorder_users(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
+    """Strict users clustered on user_id, firstname and lastname, at a new location.
+
+    Unless ``files`` says how many, the table gets a file per TARGET_FILE_BYTES of its source, and 64 at
+    least so that filters can skip most.
+    """
     start(spark)
+    size = layout.folder_bytes(spark, f"{folder.rstrip('/')}/shoppers.parquet")
+    files = files or max(64, -(-size // layout.TARGET_FILE_BYTES))
     store = new_store(spark, "zorder_users")
     clustered = layout.zorder(strict_users(spark, folder), ["user_id", "firstname", "lastname"], files)
     return store.replace(clustered, "churn_users_zordered")

@@ -24,7 +24,7 @@ from retention.plans.gold import (
 from retention.sources.tables import read_table
 
 # Users created before this instant are removed by the compliance delete.
-COMPLIANCE_CUTOFF = dt.datetime(2016, 1, 1, 3, 38, 55)
+COMPLIANCE_CUTOFF = dt.datetime(2016, 1, 1, 3, 38, 55, tzinfo=dt.timezone.utc)
 
 USER_COLUMNS_SQL = ", ".join(STRICT_USER_COLUMNS)
 

@@ -31,7 +31,7 @@ RESCUED = "_rescued_data"
 # One CSV field: a quoted field (quotes doubled inside) or an unquoted run
 # without commas.  The look-behind makes each match start after a comma
 # without consuming it, so empty fields are found too.
-CSV_FIELD = '(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
+CSV_FIELD = '(?:^|(?<=,))("(?:[^"]|"")*+"|[^,]*)'
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,8 @@ def parse_csv_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
         *keys, "line", csv_fields(F.col("line")).alias("_fields")
     )
     joined = data.join(headers, keys, "inner")
-    fits = F.size("_fields") == F.size("_header")
+    # A header that repeats a name cannot bind fields, so all lines of its file are rescued.
+    fits = (F.size("_fields") == F.size("_header")) & (F.size(F.array_distinct("_header")) == F.size("_header"))
     record = F.when(fits, F.map_from_arrays("_header", "_fields"))
     known = F.array(*[F.lit(c) for c in columns])
     extra = F.map_filter(record, lambda k, v: ~F.array_contains(known, k) & (v != F.lit("")))

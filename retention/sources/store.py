@@ -8,6 +8,7 @@ Spark reader can use them and filters and column pruning reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,10 @@ class Store:
             return name in self._written
         try:
             self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False  # no folder, or one that no write has finished in
+            raise
         self._written.add(name)
         return True
 

@@ -20,7 +20,7 @@ from retention.sources.ingest import BronzeFeed
 from retention.sources.landing import META_COLUMNS
 
 
-def landed_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Whole landed files below ``root`` as a stream (path, modification time, text)."""
     return (
         spark.readStream.format("text")
@@ -48,7 +48,7 @@ def to_landed_lines(files: DataFrame, root: str) -> DataFrame:
 
 
 def start_event_ingest(spark: SparkSession, root: str, bronze: BronzeFeed, checkpoint: str,
-                       interval: str = "5 seconds", max_files_per_trigger: int = 1) -> StreamingQuery:
+                       interval: str = "5 seconds", max_files_per_trigger: int = 1000) -> StreamingQuery:
     """Keep loading event files that land below ``root`` into ``bronze``."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
