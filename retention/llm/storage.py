@@ -14,5 +14,5 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     later may still need it, so it stays until that folder is cleaned.
     """
     path = run_folder(table.sparkSession, name)
-    table.write.parquet(path)
+    table.write.option("compression", "zstd").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -70,10 +70,16 @@ class FmIndex:
         return begin + found[: len(low)], begin + found[len(low) :]
 
     def ranges(self, text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The suffix range of the `length` symbols before each end."""
-        low, high = np.zeros(len(ends), np.int64), np.full(len(ends), len(self.order), np.int64)
-        for back in range(1, length + 1):
-            low, high = self.extend(low, high, text[ends - back])
+        """The suffix range of the `length` symbols before each end of the indexed text.
+
+        A pattern that is down to one suffix stands only where it was taken from, so its search stops there.
+        """
+        last = text[ends - 1]
+        low, high = self.before[last], self.before[last + 1]
+        live = np.flatnonzero(high - low > 1)
+        for back in range(2, length + 1):
+            low[live], high[live] = self.extend(low[live], high[live], text[ends[live] - back])
+            live = live[high[live] - low[live] > 1]
         return low, high
 
 
@@ -216,17 +222,12 @@ def drop_repeated_passages(
         rows.mapInPandas(segments, "doc long, start long, anchor long, segment string")
         .withColumn("segment_hash", F.xxhash64("segment")), "segments",
     )
-    hot = (
-        places.groupBy("anchor", "segment_hash").count().groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > HOT).select("anchor")
-    )
-    hot = stored(hot, "hot-anchors")
+    distinct = stored(_distinct_segments(places), "distinct-segments")
+    surroundings = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
+    hot = stored(surroundings.filter(F.col("n") > HOT).select("anchor"), "hot-anchors")
     if not hot.isEmpty():
         places = stored(_single_windows(places, hot, window), "segments")
-    distinct = stored(
-        places.groupBy("anchor", "segment_hash", "segment").agg(F.min(F.struct("doc", "start")).alias("first"))
-        .select("anchor", "segment_hash", "segment", "first.*"), "distinct-segments",
-    )
+        distinct = stored(_distinct_segments(places), "distinct-segments")
     n_words = distinct.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
     shards = max(1, n_words // (6 * SHARD_WORDS))
     judged = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
@@ -262,6 +263,12 @@ def drop_repeated_passages(
     ).select(id_col, "kept.*")
 
 
+def _distinct_segments(places: DataFrame) -> DataFrame:
+    """Every segment once, with its first place."""
+    first = places.groupBy("anchor", "segment_hash", "segment").agg(F.min(F.struct("doc", "start")).alias("first"))
+    return first.select("anchor", "segment_hash", "segment", "first.*")
+
+
 def _single_windows(places: DataFrame, hot: DataFrame, window: int) -> DataFrame:
     """The segments, with those of the given hashes cut into windows that are dealt out by their whole text."""
     words = F.split("segment", " ")
