@@ -178,19 +178,13 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
     )
 
 
-# Training rows per partition of the laid-out training input.
-TRAINING_ROWS_PER_PARTITION = 1_000_000
-
-
 def training_layout(train: DataFrame, key: str = "user_id") -> DataFrame:
-    """Lay training rows out by key range, sorted, in a number of partitions set by their count.
+    """Training rows dealt out by a hash of the key, sorted, in as many partitions as the session shuffles into.
 
-    MLlib draws bootstrap samples per partition, so the fitted forest depends
-    on how rows are partitioned; a layout fixed by the data alone makes the
-    same rows give the same model under any session settings.
+    MLlib draws bootstrap samples per partition, so the order of the input
+    must not change the model: the same rows and shuffle settings give the same one.
     """
-    parts = max(1, -(-train.count() // TRAINING_ROWS_PER_PARTITION))
-    return train.repartitionByRange(parts, key).sortWithinPartitions(key)
+    return train.repartition(key).sortWithinPartitions(key)
 
 
 def fit_model(train: DataFrame, classifier=None, stats: dict | None = None) -> PipelineModel:

@@ -1,4 +1,4 @@
-"""The seven churn reports over orders, gold and predictions.
+"""The churn and revenue reports over orders, gold and predictions.
 
 Revenue reports pre-aggregate orders per (user, month) before anything else,
 so the plans shuffle at most one row per user and month from each map task,
@@ -11,10 +11,11 @@ whatever the skew of the order stream.  Periods:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIODS = ("month_number", "calendar_month")
+MOVEMENTS = ("MRR", "new_mrr", "returned_mrr", "expansion_mrr", "contraction_mrr", "lost_mrr")
 
 
 def _period_key(ts: Column, period: str) -> Column:
@@ -154,3 +155,49 @@ def churn_by_signup_cohort(gold: DataFrame) -> DataFrame:
             F.when(F.col("labelled") > 0, F.col("churned") / F.col("labelled")).alias("churn_rate"),
         )
     )
+
+
+def mrr_movements(orders: DataFrame) -> DataFrame:
+    """Revenue per calendar month and where its change came from, all divided by 1000.
+
+    A customer's revenue in a month is new in the month of the first order, returned after a month without
+    orders, and otherwise an expansion or a contraction; it is lost in the month after it when no order follows.
+    Orders without a user or a date are left out, and a NULL amount counts as 0.  Months without orders get a
+    row too.  Orders are summed per user and month first, so the window sees one row per month of a user.
+    """
+    per_user = (
+        orders.filter(F.col("user_id").isNotNull() & F.col("creation_date").isNotNull())
+        .groupBy("user_id", F.trunc("creation_date", "month").alias("month"))
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    )
+    months_of_user = Window.partitionBy("user_id").orderBy("month")
+    before, after = F.lag("month").over(months_of_user), F.lead("month").over(months_of_user)
+    next_month = F.add_months("month", 1)
+    zero = F.lit(0).cast("bigint")
+    moves = per_user.select(
+        "month", "amount", next_month.alias("next_month"),
+        before.isNull().alias("first"),
+        (before == F.add_months("month", -1)).alias("stayed"),
+        (F.col("amount") - F.lag("amount").over(months_of_user)).alias("change"),
+        F.coalesce(after == next_month, F.lit(False)).alias("stays"),
+    )
+    earned = F.struct(
+        F.col("month"),
+        F.col("amount").alias("MRR"),
+        F.when(F.col("first"), F.col("amount")).otherwise(zero).alias("new_mrr"),
+        F.when(~F.col("stayed"), F.col("amount")).otherwise(zero).alias("returned_mrr"),
+        F.when(F.col("stayed"), F.greatest("change", zero)).otherwise(zero).alias("expansion_mrr"),
+        F.when(F.col("stayed"), F.greatest(-F.col("change"), zero)).otherwise(zero).alias("contraction_mrr"),
+        zero.alias("lost_mrr"),
+    )
+    lost = F.struct(
+        F.col("next_month").alias("month"), *[zero.alias(c) for c in MOVEMENTS[:-1]],
+        F.when(F.col("stays"), zero).otherwise(F.col("amount")).alias("lost_mrr"),
+    )
+    sums = moves.select(F.inline(F.array(earned, lost))).groupBy("month").agg(*[F.sum(c).alias(c) for c in MOVEMENTS])
+    calendar = per_user.agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")
+    )
+    return calendar.join(sums, "month", "left").select(
+        "month", *[(F.coalesce(c, zero) / F.lit(1000.0)).alias(c) for c in MOVEMENTS]
+    )

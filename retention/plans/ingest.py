@@ -30,12 +30,19 @@ def bronze_feed(spark: SparkSession, folder: str, store: Store, feed: str) -> Br
     return BronzeFeed(store, BRONZE_DATASETS[feed], read_table(spark, folder, FEED_TABLES[feed]), FEED_KINDS[feed])
 
 
-def load_feed(spark: SparkSession, folder: str, store: Store, feed: str) -> tuple[BronzeFeed, list[tuple]]:
-    """Load the feed's new files into bronze; returns the table and the load's rule counts."""
+def load_feed(spark: SparkSession, folder: str, store: Store, feed: str,
+              landed_before: str | None = None) -> tuple[BronzeFeed, list[tuple]]:
+    """Load the feed's new files into bronze; returns the table and the load's rule counts.
+
+    With ``landed_before`` (UTC), files that landed at that time or later wait for another load.
+    """
     bronze = bronze_feed(spark, folder, store, feed)
     dataset = BRONZE_DATASETS[feed]
     rules = BRONZE_RULES[dataset]
-    result = bronze.load(landed_lines(spark, folder, feed), rules)
+    lines = landed_lines(spark, folder, feed)
+    if landed_before is not None:
+        lines = lines.filter(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
+    result = bronze.load(lines, rules)
     if result["load_id"] is None:
         return bronze, []
     return bronze, [

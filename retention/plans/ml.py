@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retention.operators import ml
+from retention.operators.cleaning import clean_orders
 from retention.operators.features import GOLD_COLUMNS, prepare_training_rows as prepare_rows
+from retention.operators.reports import mrr_at_risk
 from retention.plans.common import gold, new_store, start
 from retention.plans.gold import CHURN_FEATURES_SQL
 from retention.session import shared_folder
 from retention.sources.store import Store
+from retention.sources.tables import read_table
 
 TRAINING_COLUMNS = [
     "user_id", "channel", "country", "gender", "age_group", "churn", "order_count", "total_amount", "total_item",
@@ -173,6 +176,12 @@ def score_churn_users(spark: SparkSession, folder: str) -> DataFrame:
     return new_store(spark, "score_churn_users").replace(scored, "churn_prediction")
 
 
+def report_mrr_at_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of the highest month number from users whom the published model predicts to churn."""
+    predictions = score_churn_users(spark, folder)
+    return mrr_at_risk(clean_orders(read_table(spark, folder, "purchases"), strict=False), predictions)
+
+
 def score_via_sql_function(spark: SparkSession, folder: str, function: str = "churn_predict") -> DataFrame:
     """Gold rows scored by the published model exposed as a session SQL function."""
     start(spark)

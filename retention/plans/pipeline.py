@@ -21,7 +21,7 @@ from retention.operators.cleaning import clean_orders, clean_users
 from retention.operators.erasure import mention_keys
 from retention.operators.features import customer_features
 from retention.operators.incremental import gold_totals_by_day, merge_order_stats
-from retention.operators.quality import COUNT_SCHEMA, SILVER_RULES, rule_counts
+from retention.operators.quality import BRONZE_RULES, COUNT_SCHEMA, SILVER_RULES, rule_counts
 from retention.operators.snapshots import SnapshotTable
 from retention.operators.stats import event_stats, order_stats
 from retention.plans.common import gold as gold_of, new_store, start, strict_orders, strict_users
@@ -52,6 +52,8 @@ SELECT days.d AS day, count(g.d) AS gold_rows, CAST(sum(g.order_count) AS BIGINT
 FROM days LEFT JOIN g ON g.d = days.d GROUP BY days.d
 """
 
+#: Table of a store with the rule counts of every refresh.
+QUALITY_HISTORY = "quality_history"
 SILVER = {"users": ("churn_users", clean_users), "orders": ("churn_orders", clean_orders)}
 
 
@@ -105,22 +107,41 @@ class ChurnPipeline:
         rows = self.store.read(silver_name).join(self._silver_log(silver_name), "load_id", "left_semi")
         return rows.drop("load_id")
 
-    def refresh(self) -> DataFrame:
-        """One refresh.  The feeds are independent, so their loads (and then the
-        two silver updates) run as concurrent Spark jobs; every table has one
-        writer, and the rule counts are appended once at the end."""
+    def _log_quality(self, counts: list[tuple]) -> None:
+        """Append one row per rule to the history, 0 passed and 0 failed for rules without rows."""
+        totals = {(name, r.name, r.action): [0, 0] for name, rules in (BRONZE_RULES | SILVER_RULES).items() for r in rules}
+        for *rule, passed, failed in counts:
+            totals[tuple(rule)][0] += passed
+            totals[tuple(rule)][1] += failed
+        number = 1
+        if self.store.exists(QUALITY_HISTORY):
+            number += self.store.read(QUALITY_HISTORY).agg(F.max("refresh")).first()[0]
+        rows = self.spark.createDataFrame([(*rule, *n) for rule, n in totals.items()], COUNT_SCHEMA)
+        self.store.append(
+            rows.select(F.lit(number).alias("refresh"), F.current_timestamp().alias("recorded_at"), "*"), QUALITY_HISTORY
+        )
+
+    def refresh(self, landed_before: str | None = None) -> DataFrame:
+        """One refresh, of all new files or of those that landed before a time (UTC).
+
+        The feeds are independent, so their loads (and then the two silver
+        updates) run as concurrent Spark jobs; every table has one writer, and
+        the counts of all rules, over the rows that this refresh handled, are
+        appended to the quality history once at the end."""
         feeds = ("users", "orders", "events")
         with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
-            loaded = list(pool.map(lambda f: load_feed(self.spark, self.folder, self.store, f), feeds))
-        counts = []
+            loaded = list(pool.map(lambda f: load_feed(self.spark, self.folder, self.store, f, landed_before), feeds))
+        counts, first = [], not self.store.exists(QUALITY_HISTORY)
         for feed, (bronze, rows) in zip(feeds, loaded):
             self.bronze[feed] = bronze
             counts += rows
+            if first:  # the base rows count as handled by the first refresh
+                base = rule_counts(bronze._with_rescue(bronze.base), bronze.name, BRONZE_RULES[bronze.name])
+                counts += [tuple(r) for r in base.collect()]
         with ThreadPoolExecutor(max_workers=2) as pool:
             for rows in pool.map(self._update_silver, ("users", "orders")):
                 counts += [tuple(r) for r in rows or []]
-        if counts:
-            self.store.append(self.spark.createDataFrame(counts, COUNT_SCHEMA), "quality_log")
+        self._log_quality(counts)
         gold = customer_features(
             self.silver("users"),
             order_stats(self.silver("orders")),
@@ -130,10 +151,16 @@ class ChurnPipeline:
         return self.store.replace(gold, "churn_features")
 
 
-def refresh_churn_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """One refresh of the churn tables: new files to bronze, new bronze to silver, gold."""
+def refresh_churn_tables(
+    spark: SparkSession, folder: str, store: Store | None = None, landed_before: str | None = None
+) -> DataFrame:
+    """One refresh of the churn tables: new files to bronze, new bronze to silver, gold.
+
+    Pass the store of earlier refreshes to continue from it; without one, the tables start in a new store.
+    """
     start(spark)
-    return ChurnPipeline(spark, folder, new_store(spark, "refresh_churn_tables")).refresh()
+    store = store or new_store(spark, "refresh_churn_tables")
+    return ChurnPipeline(spark, folder, store).refresh(landed_before)
 
 
 def backfill_gold_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,23 @@ SELECT CAST(date_trunc('month', CAST(creation_date AS DATE)) AS DATE) AS cohort_
 FROM g WHERE creation_date IS NOT NULL GROUP BY 1
 """
 
+MRR_MOVEMENTS_SQL = f"""
+WITH u AS (SELECT user_id, CAST(date_trunc('month', creation_date) AS DATE) AS m, sum(coalesce(amount, 0)) AS a
+           FROM ({CLEAN_ORDERS_LENIENT_SQL}) WHERE user_id IS NOT NULL AND creation_date IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT user_id, min(m) AS first FROM u GROUP BY 1),
+p AS (SELECT user_id, CAST(m + INTERVAL 1 MONTH AS DATE) AS m, a AS before FROM u),
+moves AS (SELECT m, first, a, before FROM u FULL JOIN p USING (user_id, m) JOIN f USING (user_id)),
+c AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM u)
+SELECT c.m AS month,
+       CAST(coalesce(sum(a), 0) AS DOUBLE) / 1000 AS MRR,
+       CAST(coalesce(sum(a) FILTER (WHERE moves.m = first), 0) AS DOUBLE) / 1000 AS new_mrr,
+       CAST(coalesce(sum(a) FILTER (WHERE before IS NULL AND moves.m > first), 0) AS DOUBLE) / 1000 AS returned_mrr,
+       CAST(coalesce(sum(a - before) FILTER (WHERE a > before), 0) AS DOUBLE) / 1000 AS expansion_mrr,
+       CAST(coalesce(sum(before - a) FILTER (WHERE a < before), 0) AS DOUBLE) / 1000 AS contraction_mrr,
+       CAST(coalesce(sum(before) FILTER (WHERE a IS NULL), 0) AS DOUBLE) / 1000 AS lost_mrr
+FROM c LEFT JOIN moves USING (m) GROUP BY c.m
+"""
+
 
 def _lenient_orders(spark: SparkSession, folder: str) -> DataFrame:
     return clean_orders(read_table(spark, folder, "purchases"), strict=False)
@@ -77,6 +94,12 @@ def report_total_mrr_calendar_month(spark: SparkSession, folder: str) -> DataFra
     return reports.total_mrr(_lenient_orders(spark, folder), "calendar_month")
 
 
+def report_mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per calendar month, split into new, returned, growing, shrinking and lost customers."""
+    start(spark)
+    return reports.mrr_movements(_lenient_orders(spark, folder))
+
+
 def report_customer_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by tenure and label, one group per distinct day count and label."""
     start(spark)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from retention.plans import pipeline as jobs
 from retention.plans.common import new_store
 from retention.plans.gold import CHURN_FEATURES_SQL, USER_ORDER_STATS_SQL
+from retention.plans.ingest import quality_rule_counts
+from retention.sources.store import Store
 from tests.conftest import assert_same_rows, duck, rows_of
 from tests.test_ingest import expected_bronze
 
@@ -54,6 +56,20 @@ def test_second_refresh_without_new_files_changes_nothing(spark, sf0001):
     assert {f: pipeline.silver(f).count() for f in ("users", "orders")} == silver
 
 
+def test_refresh_continues_from_an_existing_store(spark, odd):
+    root = new_store(spark, "refresh_in_steps").root
+    first = jobs.refresh_churn_tables(spark, odd, Store(spark, root), landed_before="2024-02-02 00:00:00").count()
+    second = rows_of(jobs.refresh_churn_tables(spark, odd, Store(spark, root)).toPandas())
+    assert first <= len(second)
+    assert second == rows_of(jobs.refresh_churn_tables(spark, odd).toPandas())
+    jobs.refresh_churn_tables(spark, odd, Store(spark, root))
+    log = Store(spark, root).read(jobs.QUALITY_HISTORY)
+    assert (log.select("refresh").distinct().count(), log.count()) == (3, 18)
+    assert log.filter("refresh = 3").agg(F.sum(F.col("passed") + F.col("failed"))).first()[0] == 0
+    totals = log.groupBy("dataset", "rule", "action").agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+    assert rows_of(totals.toPandas()) == rows_of(quality_rule_counts(spark, odd).toPandas())
+
+
 def test_incremental_order_stats_equal_full_recompute(spark, odd):
     got = rows_of(jobs.refresh_order_stats_incremental(spark, odd).toPandas())
     want = rows_of(loaded_duck(odd).execute(USER_ORDER_STATS_SQL).df())

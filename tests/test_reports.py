@@ -15,6 +15,7 @@ CASES = [
     (jobs.report_customer_tenure_monthly, jobs.CUSTOMER_TENURE_MONTHLY_SQL),
     (jobs.report_events_by_platform, jobs.EVENTS_BY_PLATFORM_SQL),
     (jobs.report_churn_by_signup_cohort, jobs.CHURN_BY_SIGNUP_COHORT_SQL),
+    (jobs.report_mrr_movements, jobs.MRR_MOVEMENTS_SQL),
 ]
 
 
@@ -75,3 +76,20 @@ def test_prediction_reports(spark):
     assert sorted(map(tuple, reports.churn_by_channel(p).collect())) == [("MOBILE", 2)]
     assert sorted(map(tuple, reports.churn_by_country(p).collect())) == [
         ("FR", 0, 1), ("SPAIN", 1, 2), ("USA", 1, 1)]
+
+
+def test_mrr_movements_by_hand(spark):
+    t = dt.datetime
+    # Orders made up for this test: a grows, then pauses and returns; b shrinks, then leaves.
+    rows = [("a", t(2023, 11, 2), 1000), ("a", t(2023, 12, 2), 1500), ("a", t(2024, 3, 31), 700), ("b", t(2023, 11, 9), 500),
+            ("b", t(2023, 11, 30), 500), ("b", t(2023, 12, 1), 400), (None, t(2023, 11, 1), 9), ("a", None, 9), ("c", t(2023, 12, 5), None)]
+    orders = spark.createDataFrame(rows, "user_id string, creation_date timestamp, amount int")
+    found = [tuple(r)[1:] for r in reports.mrr_movements(orders).orderBy("month").collect()]
+    assert found == [
+        (2.0, 2.0, 0.0, 0.0, 0.0, 0.0),
+        (1.9, 0.0, 0.0, 0.5, 0.6, 0.0),
+        (0.0, 0.0, 0.0, 0.0, 0.0, 1.9),
+        (0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
+        (0.7, 0.0, 0.7, 0.0, 0.0, 0.0),
+    ]
+    assert reports.mrr_movements(orders.limit(0)).count() == 0
