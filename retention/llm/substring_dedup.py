@@ -129,7 +129,7 @@ def _first_places(window: int):
     """For the segments of one shard: which windows stand in another segment at an earlier place."""
 
     def search(segments: pd.DataFrame) -> pd.DataFrame:
-        segments = segments.sort_values(["doc", "start"], ignore_index=True)
+        segments = segments.sort_values(["doc", "row", "start"], ignore_index=True)
         words = [_words(x) for x in segments["segment"]]
         sizes = np.array([len(x) for x in words])
         starts = np.cumsum(sizes + 1) - sizes
@@ -142,8 +142,8 @@ def _first_places(window: int):
         owner = np.repeat(np.arange(len(words)), counts)
         inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         # Segments are sorted by place, but they overlap; the place of a window orders all of them.
-        docs, places = segments["doc"].to_numpy(), segments["start"].to_numpy()
-        order = np.lexsort((places[owner] + inner, docs[owner]))
+        docs, rows, places = (segments[x].to_numpy() for x in ("doc", "row", "start"))
+        order = np.lexsort((places[owner] + inner, rows[owner], docs[owner]))
         turn = np.full(len(text), len(order), np.int64)
         turn[(starts[owner] + inner)[order]] = np.arange(len(order))
         tops = np.minimum.reduceat(turn[index.order], np.arange(0, len(text), 64))
@@ -156,7 +156,7 @@ def _first_places(window: int):
             earlier[at + many] = _least(turn[index.order], tops, low[many], high[many]) < turn[begin[many]]
         same = np.split(earlier, np.cumsum(counts)[:-1])
         return pd.DataFrame({
-            "segment_hash": segments["segment_hash"], "anchor": segments["anchor"], "first_doc": segments["doc"],
+            "segment_hash": segments["segment_hash"], "anchor": segments["anchor"], "first_row": segments["row"],
             "first_start": segments["start"], "earlier": [np.flatnonzero(x).astype("int32") for x in same],
         })
 
@@ -183,15 +183,20 @@ def drop_repeated_passages(
     of hashes gets one FM-index, through which its segments are matched by backward search.  A hash with very
     many surroundings is split into single windows, dealt out by their own text.
 
-    Ids are integers; rows that share an id count as one place each, the first of equal ones staying, and rows
-    without an id come before all others.  A null text has no words, an empty table gives no rows, and other
-    columns are not read.
+    Ids are integers and only order the rows: those that share an id, or have none, stay rows of their own in the
+    order in which they are read, and rows without an id come before all others.  A null text has no words, an
+    empty table gives no rows, and other columns are not read.
     """
     if window < GRAM:
         raise ValueError(f"a window has at least {GRAM} words")
     spark = docs.sparkSession
-    rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**62))).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
+    # Row numbers hold only within one reading, so they are written; those of rows without an id are negative.
+    order, number, least = F.col(id_col).cast("long"), F.monotonically_increasing_id(), F.lit(-(2**63))
+    rows = stored(
+        docs.select(
+            F.coalesce(order, least).alias("doc"), (number + F.when(order.isNull(), least).otherwise(0)).alias("row"),
+            F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        ), "rows",
     )
 
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,18 +213,18 @@ def drop_repeated_passages(
         for batch in batches:
             for at in range(0, len(batch), 500):
                 out = []
-                for doc, text in batch.iloc[at : at + 500].itertuples(index=False, name=None):
+                for doc, row, text in batch.iloc[at : at + 500].itertuples(index=False, name=None):
                     words = _words(text)
                     anchors, first, count = _anchors(words, window)
                     place = anchors % FILTER_BITS
                     for k in np.flatnonzero(bits[place >> 6] >> (place & 63) & 1).tolist():
                         begin = int(first[k])
                         end = begin + int(count[k]) + window - 1
-                        out.append((doc, begin, int(anchors[k]), b" ".join(words[begin:end]).decode()))
-                yield pd.DataFrame(out, columns=["doc", "start", "anchor", "segment"])
+                        out.append((doc, row, begin, int(anchors[k]), b" ".join(words[begin:end]).decode()))
+                yield pd.DataFrame(out, columns=["doc", "row", "start", "anchor", "segment"])
 
     places = stored(
-        rows.mapInPandas(segments, "doc long, start long, anchor long, segment string")
+        rows.mapInPandas(segments, "doc long, row long, start long, anchor long, segment string")
         .withColumn("segment_hash", F.xxhash64("segment")), "segments",
     )
     distinct = stored(_distinct_segments(places), "distinct-segments")
@@ -231,14 +236,14 @@ def drop_repeated_passages(
     n_words = distinct.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
     shards = max(1, n_words // (6 * SHARD_WORDS))
     judged = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInPandas(
-        _first_places(window), "segment_hash long, anchor long, first_doc long, first_start long, earlier array<int>"
+        _first_places(window), "segment_hash long, anchor long, first_row long, first_start long, earlier array<int>"
     )
     spans = (
-        places.select("doc", "start", "anchor", "segment_hash", (F.size(F.split("segment", " ")) - window + 1).alias("windows"))
+        places.select("row", "start", "anchor", "segment_hash", (F.size(F.split("segment", " ")) - window + 1).alias("windows"))
         .join(judged, ["anchor", "segment_hash"])
-        .withColumn("own", (F.col("doc") == F.col("first_doc")) & (F.col("start") == F.col("first_start")))
+        .withColumn("own", (F.col("row") == F.col("first_row")) & (F.col("start") == F.col("first_start")))
         .filter("not own or size(earlier) > 0")
-        .groupBy("doc")
+        .groupBy("row")
         .agg(F.collect_list(F.struct("start", "windows", F.when(F.col("own"), F.col("earlier")).alias("only"))).alias("spans"))
     )
 
@@ -258,14 +263,14 @@ def drop_repeated_passages(
             out.append((kept.decode(), len(words), int((~stays).sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    return rows.join(spans, "doc", "left").select(
-        F.when(F.col("doc") > -(2**62), F.col("doc")).alias(id_col), cut("text", "spans").alias("kept")
+    return rows.join(spans, "row", "left").select(
+        F.when(F.col("row") >= 0, F.col("doc")).alias(id_col), cut("text", "spans").alias("kept")
     ).select(id_col, "kept.*")
 
 
 def _distinct_segments(places: DataFrame) -> DataFrame:
     """Every segment once, with its first place."""
-    first = places.groupBy("anchor", "segment_hash", "segment").agg(F.min(F.struct("doc", "start")).alias("first"))
+    first = places.groupBy("anchor", "segment_hash", "segment").agg(F.min(F.struct("doc", "row", "start")).alias("first"))
     return first.select("anchor", "segment_hash", "segment", "first.*")
 
 
@@ -274,9 +279,9 @@ def _single_windows(places: DataFrame, hot: DataFrame, window: int) -> DataFrame
     words = F.split("segment", " ")
     single = (
         places.join(hot, "anchor", "left_semi")
-        .select("doc", "start", F.posexplode(F.transform(
+        .select("doc", "row", "start", F.posexplode(F.transform(
             F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.array_join(F.slice(words, i, window), " "))))
-        .select("doc", (F.col("start") + F.col("pos")).alias("start"), F.xxhash64(F.lit(1), "col").alias("anchor"),
+        .select("doc", "row", (F.col("start") + F.col("pos")).alias("start"), F.xxhash64(F.lit(1), "col").alias("anchor"),
                 F.col("col").alias("segment"), F.xxhash64("col").alias("segment_hash"))
     )
     return places.join(hot, "anchor", "left_anti").unionByName(single)
