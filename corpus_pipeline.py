@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: five stages, each stored before the next one reads it."""
+"""From raw documents to packed training sequences: five stages, each stored before the next one reads it.
+
+The first stage numbers the rows (`row`), and the next ones tell documents apart by that number, so documents that
+share an id, or have none, are treated like all others.
+"""
 
 from __future__ import annotations
 
@@ -15,28 +19,36 @@ from retention.llm.toxicity import rejected, score_toxicity, train_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents below the toxicity threshold of their language; the network learns from all labels."""
+    """Documents below the toxicity threshold of their language, numbered; the network learns from all labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     model = train_toxicity(docs, labels)
-    return score_toxicity(docs, model).filter(~rejected(model)).select(docs.columns)
+    return score_toxicity(docs, model).filter(~rejected(model)).select(
+        *docs.columns, F.monotonically_increasing_id().alias("row")
+    )
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group (row, group); one without an id only if no other has one."""
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = docs.select("row", "doc_id").join(groups, "row").groupBy("group").agg(F.min(place).alias("first"))
+    return docs.join(first.select("first.row"), "row", "left_semi")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text."""
-    kept = exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return _first_of_each(docs, exact_duplicates(docs, id_col="row").select("row", F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    kept = simhash_groups(docs, shingle=3, radius=3).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    groups = simhash_groups(docs, shingle=3, radius=3, id_col="row")
+    return _first_of_each(docs, groups.select("row", F.col("component_id").alias("group")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark passages."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.join(find_contamination(docs, benchmark).select("doc_id"), "doc_id", "left_anti")
+    return docs.join(find_contamination(docs, benchmark, id_col="row").select("row"), "row", "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
