@@ -18,6 +18,8 @@ DIMENSIONS, BLOCK_ITEMS = 128, 2000
 STRIDE, SCALES = 8, (2, 5)
 #: Share of an item's own cosine with its place in the latent space from which a passage is compared word by word.
 CANDIDATE = 0.4
+#: Least and greatest weight of a word.  A fifth of an item's words can be missing, also its rarest, so these stay close.
+LIGHTEST, HEAVIEST = 1.0, 4.0
 #: Last words of an item, which hold its answer unless a column does.
 ANSWER_WORDS = 5
 
@@ -149,13 +151,14 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
         return spark.createDataFrame([], result)
     terms = {word: i for i, word in enumerate(sorted({w for _, words, _ in wanted for w in words}))}
     counts = _document_counts(docs, terms)
-    rarest = float(np.log(1 + counts.max()))
-    weights = np.maximum(rarest - np.log(1 + counts), 0.05)
+    # Weights depend on shares of documents, not on their number, so growing corpora do not push reworded passages away.
+    weights = np.clip(np.log((1 + counts.max()) / (1 + counts)), LIGHTEST, HEAVIEST)
     numbers = [[terms[w] for w in words] for _, words, _ in wanted]
     basis = latent_space(spark.createDataFrame([(x,) for x in numbers], "terms array<int>"), weights)
     latent = np.zeros((len(terms) + 2, basis.shape[1]), np.float32)
     latent[: len(terms)] = basis * weights[:, None]
-    squares = np.append(weights**2, [rarest**2, 0.0]).astype(np.float32)
+    # Words that no item holds count for nothing, like the filling of the last block.
+    squares = np.append(weights**2, [0.0, 0.0]).astype(np.float32)
     targets = np.array([latent[x].sum(axis=0) for x in numbers])
     lengths = np.sqrt([squares[x].sum() for x in numbers])
     targets *= (lengths / np.maximum(np.linalg.norm(targets, axis=1), 1e-9) ** 2)[:, None]
