@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from retention.llm.words import plain_words
 
-#: Dimensions of the latent space, and passages that share one.
-DIMENSIONS, BLOCK_ITEMS = 128, 2000
+#: Dimensions of the latent space, and parts of items that share one, about.
+DIMENSIONS, BLOCK_PARTS = 128, 2000
+#: Items of more than 1.5 times PART words are searched for by parts of that length, which overlap by half.
+PART = 40
 #: Passages of documents are these many blocks of STRIDE words, at every block.
 STRIDE, SCALES = 8, (2, 5)
 #: Share of an item's own cosine with its place in the latent space from which a passage is compared word by word.
@@ -37,6 +39,13 @@ def common_subsequence(words: list[bytes], other: list[bytes]) -> int:
     return len(words) - row.bit_count()
 
 
+def _parts(words: list[int]) -> list[list[int]]:
+    """An item as it is searched for: whole, or in overlapping parts that together hold every word."""
+    if 2 * len(words) <= 3 * PART:
+        return [words]
+    return [words[at : at + PART] for at in [*range(0, len(words) - PART, PART // 2), len(words) - PART]]
+
+
 def _document_counts(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
     """In how many documents each term stands; tasks add up their own documents first."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
@@ -117,11 +126,12 @@ def find_contamination(
     """Benchmark items found in documents: (id, item id, first_word, cosine, overlap), a row per pair.
 
     Passages of every document and all items are compared in a latent semantic space of the items' TF-IDF
-    weights, whose document counts come from all documents.  Passages near an item are then aligned with it:
+    weights, whose document counts come from all documents; long items are searched for by their parts.  Documents
+    are then aligned with the whole item wherever a passage is near it:
     the longest common subsequence of words must hold `overlap` of the item, and most of its answer, which is
     the answer column or else the item's last words.
 
-    Items are taken in blocks of about BLOCK_ITEMS, so what is sent to executors is bounded however long the
+    Items are taken in blocks of about BLOCK_PARTS parts, so what is sent to executors is bounded however long the
     benchmark is.  Null texts have no words, and items without words match nothing.  Repeated documents each
     give their rows, repeated items one; empty tables give no rows, and other columns are not read.
     """
@@ -130,7 +140,8 @@ def find_contamination(
     items = benchmark.select(
         F.col(item_col).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"), answer.alias("answer")
     ).distinct()
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    parts = F.greatest(F.lit(1), F.floor(F.size(F.split("text", r"\s+")) / (PART // 2)) - 1)
+    blocks = -(-(items.agg(F.sum(parts)).first()[0] or 0) // BLOCK_PARTS)
     result = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, `{item_col}` " + (
         f"{benchmark.schema[item_col].dataType.simpleString()}, first_word long, cosine double, overlap double"
     )
@@ -153,7 +164,9 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
     counts = _document_counts(docs, terms)
     # Weights depend on shares of documents, not on their number, so growing corpora do not push reworded passages away.
     weights = np.clip(np.log((1 + counts.max()) / (1 + counts)), LIGHTEST, HEAVIEST)
-    numbers = [[terms[w] for w in words] for _, words, _ in wanted]
+    parts = [_parts([terms[w] for w in words]) for _, words, _ in wanted]
+    numbers = [part for item in parts for part in item]
+    owners = np.repeat(np.arange(len(parts)), [len(item) for item in parts]).tolist()
     basis = latent_space(spark.createDataFrame([(x,) for x in numbers], "terms array<int>"), weights)
     latent = np.zeros((len(terms) + 2, basis.shape[1]), np.float32)
     latent[: len(terms)] = basis * weights[:, None]
@@ -162,10 +175,10 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
     targets = np.array([latent[x].sum(axis=0) for x in numbers])
     lengths = np.sqrt([squares[x].sum() for x in numbers])
     targets *= (lengths / np.maximum(np.linalg.norm(targets, axis=1), 1e-9) ** 2)[:, None]
-    shared = spark.sparkContext.broadcast((wanted, terms, latent, squares, targets.T.astype(np.float32)))
+    shared = spark.sparkContext.broadcast((wanted, owners, terms, latent, squares, targets.T.astype(np.float32)))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, terms, latent, squares, targets = shared.value
+        wanted, owners, terms, latent, squares, targets = shared.value
         for batch in batches:
             out = []
             for doc, text in batch.itertuples(index=False, name=None):
@@ -175,14 +188,17 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
                     cosines = vectors @ targets
                     if cosines.max() < CANDIDATE:
                         continue
-                    for at, item in np.argwhere(cosines >= CANDIDATE).tolist():
+                    for at, part in np.argwhere(cosines >= CANDIDATE).tolist():
                         middle = (2 * at + scale) * STRIDE // 2
-                        near.setdefault(item, {})[middle] = float(cosines[at, item])
+                        places = near.setdefault(owners[part], {})
+                        places[middle] = max(places.get(middle, 0.0), float(cosines[at, part]))
                 for item, places in near.items():
                     name, passage, answer = wanted[item]
                     best = (0.0, 0, 0.0)
-                    for middle, cosine in places.items():
+                    for middle, cosine in sorted(places.items()):
                         begin = max(0, middle - len(passage) - STRIDE)
+                        if best[0] == 1 and begin > -best[1]:
+                            break  # later places cannot be better than the first whole copy
                         around = words[begin : middle + len(passage) + STRIDE]
                         share = common_subsequence(passage, around) / len(passage)
                         if share >= overlap and 2 * common_subsequence(answer, around) > len(answer):
