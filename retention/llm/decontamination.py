@@ -22,8 +22,6 @@ STRIDE, SCALES = 8, (2, 5)
 CANDIDATE = 0.4
 #: Least and greatest weight of a word.  A fifth of an item's words can be missing, also its rarest, so these stay close.
 LIGHTEST, HEAVIEST = 1.0, 4.0
-#: Last words of an item, which hold its answer unless a column does.
-ANSWER_WORDS = 5
 
 
 def common_subsequence(words: list[bytes], other: list[bytes]) -> int:
@@ -128,8 +126,8 @@ def find_contamination(
     Passages of every document and all items are compared in a latent semantic space of the items' TF-IDF
     weights, whose document counts come from all documents; long items are searched for by their parts.  Documents
     are then aligned with the whole item wherever a passage is near it:
-    the longest common subsequence of words must hold `overlap` of the item, and most of its answer, which is
-    the answer column or else the item's last words.
+    the longest common subsequence of words must hold `overlap` of the item, and most of its answer if the answer
+    column gives one.
 
     Items are taken in blocks of about BLOCK_PARTS parts, so what is sent to executors is bounded however long the
     benchmark is.  Null texts have no words, and items without words match nothing.  Repeated documents each
@@ -155,7 +153,7 @@ def find_contamination(
 def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> DataFrame:
     spark = docs.sparkSession
     wanted = [
-        (item, words, plain_words(answer) if answer else words[-ANSWER_WORDS:])
+        (item, words, plain_words(answer or ""))
         for item, text, answer in items.orderBy("item", "text").collect() if (words := plain_words(text))
     ]
     if not wanted:
@@ -201,7 +199,7 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
                             break  # later places cannot be better than the first whole copy
                         around = words[begin : middle + len(passage) + STRIDE]
                         share = common_subsequence(passage, around) / len(passage)
-                        if share >= overlap and 2 * common_subsequence(answer, around) > len(answer):
+                        if share >= overlap and (not answer or 2 * common_subsequence(answer, around) > len(answer)):
                             best = max(best, (share, -begin, cosine))
                     if best[0]:
                         out.append((doc, name, -best[1], best[2], best[0]))
