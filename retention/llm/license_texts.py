@@ -7,13 +7,23 @@ limitation the rights to use, copy, modify, merge, publish, distribute, sublicen
 Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice {optional: (including the next paragraph)} shall be included
 in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL {any 12} BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: {any 1} Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. {any 1} Redistributions in binary form must reproduce the above
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
-provided with the distribution.
+provided with the distribution. {any 60}
+THIS SOFTWARE IS PROVIDED BY {any 12} "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL {any 12} BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED
+AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 BSD_NAMES = """
 Neither the name of {any 12} nor the names of its contributors may be used to endorse or promote products derived
@@ -22,6 +32,25 @@ from this software without specific prior written permission.
 APACHE_2 = "{optional: Licensed under the} Apache License {optional: , Version} 2.0"
 GPL_2 = "GNU General Public License {optional: as published by the Free Software Foundation; either} version 2"
 GPL_3 = "GNU General Public License {optional: as published by the Free Software Foundation; either} version 3"
+ISC = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+#: Creative Commons licences by the short names of their terms, each with the words that the full name has for them.
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 TEMPLATES = {
     "mit-text": MIT,
@@ -30,5 +59,15 @@ TEMPLATES = {
     "apache-2.0": APACHE_2,
     "gpl-2.0": GPL_2,
     "gpl-3.0": GPL_3,
+    "lgpl-2.1": "GNU Lesser General Public License {optional: as published by the Free Software Foundation; either} version 2.1",
+    "lgpl-3.0": "GNU Lesser General Public License {optional: as published by the Free Software Foundation; either} version 3",
+    "agpl-3.0": "GNU Affero General Public License {optional: as published by the Free Software Foundation; either} version 3",
+    "mpl-2.0": "Mozilla Public License {optional: , v.} {optional: Version} 2.0",
+    "isc-text": ISC,
+    "cc0-1.0": "CC0 1.0",
+} | {
+    f"cc-{terms}-{version}{form}": f"{lead} {name} {version}"
+    for terms, full in CREATIVE_COMMONS.items() for version in VERSIONS
+    for form, lead, name in (("", "CC", terms), ("-name", "Creative Commons", full))
 }
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
