@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retention.llm.bpe_stream import decode_ids, encode_texts
 from retention.llm.decontamination import find_contamination
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.line_dedup import drop_common_lines
@@ -86,3 +87,15 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         docs, learn=~held_out, tokenizer=tokenizer_file("word_bpe_49k.json"), start_id=49406, end_id=49407
     )
     return scores.withColumn("held_out", held_out)
+
+
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and the text that they decode to, as digests."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = decode_ids(encode_texts(_table(spark, folder, "documents"), path), path)
+    return texts.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

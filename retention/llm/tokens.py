@@ -20,7 +20,7 @@ class _OddSpacing(Exception):
     """A text has spaces that do not stand singly between two visible characters."""
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The printable stand-ins that byte-level BPE vocabularies use for bytes: unprintable ones move up from 256."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -43,7 +43,7 @@ class WordMemo(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.folds_case = self.plain("The Xy") == self.plain("the xy")
         self.space = "" if self.plain(" the") == self.plain("the") else chr(self.letters[32])
         self.marks = {mark: self.plain(mark) for mark in ".,\n"}
