@@ -23,7 +23,9 @@ PIECES = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}
 #: Pieces of more than this many characters are encoded part by part.
 PART_CHARS = 2048
 #: Pieces taken from a text at once, and pieces remembered by one Python worker.
-PIECES_AT_ONCE, MEMO_PIECES = 65_536, 500_000
+PIECES_AT_ONCE, MEMO_PIECES = 65_536, 400_000
+#: Texts that leave a Python worker at once.
+TEXTS_AT_ONCE = 1000
 
 
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
@@ -202,22 +204,29 @@ def _decoded(ids: Column, tokenizer: str) -> Column:
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded_col: str | None = None
+) -> DataFrame:
     """Token ids of every whole text: (id, ids), one row per input row.
 
     `tokenizer` is the path of a byte-level BPE tokeniser file that executors can read.  Ids are those of the
-    tokenizers library without added special tokens.  Texts of any length are encoded piece by piece, and pieces
-    of any length in parts, so working memory stays constant beside the ids themselves.  A null or empty text has no ids;
-    repeated rows each give their row; an empty table gives none.  Other columns are not read.
+    tokenizers library without added special tokens.  With `decoded_col` a column of that name follows, with the text
+    that the ids decode to.  Texts of any length are encoded piece by piece, and pieces of any length in parts, so working
+    memory stays constant beside the ids themselves.  A null or empty text has no ids; repeated rows each give their
+    row; an empty table gives none.  Other columns are not read.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, text string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = transducer(tokenizer)
         for batch in batches:
-            yield pd.Series([codec.encode(x) for x in batch], dtype=object)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = [codec.encode(x) for x in batch.iloc[at : at + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "text": [codec.decode(x) if decoded_col else None for x in ids]})
 
-    return docs.select(F.col(id_col), encode(F.coalesce(F.col(text_col), F.lit(""))).alias("ids"))
+    coded = docs.select(F.col(id_col), encode(F.coalesce(F.col(text_col), F.lit(""))).alias("coded"))
+    decoded = [F.col("coded.text").alias(decoded_col)] if decoded_col else []
+    return coded.select(F.col(id_col), "coded.ids", *decoded)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

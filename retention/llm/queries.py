@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retention.llm.bpe_stream import decode_ids, encode_texts
+from retention.llm.bpe_stream import encode_texts
 from retention.llm.decontamination import find_contamination
 from retention.llm.exact_dedup import exact_duplicates
 from retention.llm.line_dedup import drop_common_lines
@@ -91,8 +91,8 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text that they decode to, as digests."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    texts = decode_ids(encode_texts(_table(spark, folder, "documents"), path), path)
+    docs = _table(spark, folder, "documents")
+    texts = encode_texts(docs, tokenizer_file("byte_bpe_50k.json"), decoded_col="text")
     return texts.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -97,6 +97,8 @@ def test_tables(spark, library):
     want = sorted((i // 2, x or "") for i, x in enumerate(texts))
     assert sorted((r["doc_id"], r["text"]) for r in back) == want
     assert all(r["ids"] == library.encode(r["text"], add_special_tokens=False).ids for r in back)
+    at_once = encode_texts(docs, PATH, decoded_col="again").collect()
+    assert sorted((r["doc_id"], r["again"]) for r in at_once) == want
     assert decode_ids(encode_texts(docs.limit(0), PATH), PATH).collect() == []
 
 
