@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -44,6 +45,34 @@ def _parts(words: list[int]) -> list[list[int]]:
     return [words[at : at + PART] for at in [*range(0, len(words) - PART, PART // 2), len(words) - PART]]
 
 
+def _signs(numbers: list[list[int]], counts: np.ndarray, overlap: float) -> dict[int, int]:
+    """Terms of which every match of an item holds one, with the length of the longest item they stand for.
+
+    A match lacks at most a share of 1 - `overlap` of an item's words, so it holds one of the rarest words if these are
+    one more than that.
+    """
+    signs: dict[int, int] = {}
+    for terms in numbers:
+        rarest = sorted(terms, key=lambda term: (counts[term], term))
+        for term in rarest[: len(terms) - math.ceil(overlap * len(terms) - 1e-9) + 1]:
+            signs[term] = max(len(terms), signs.get(term, 0))
+    return signs
+
+
+def _stretches(words: list[bytes], signs: dict[bytes, int]) -> Iterator[tuple[int, int]]:
+    """Begin and end of the stretches of a document that can hold a match: around each sign, joined where they meet."""
+    if signs.keys().isdisjoint(words):
+        return
+    begin, end = 0, -1
+    for i, word in enumerate(words):
+        if reach := signs.get(word, 0):
+            if end >= 0 and i - reach - STRIDE > end:
+                yield begin, end
+                end = -1
+            begin, end = max(0, i - reach - STRIDE) if end < 0 else min(begin, max(0, i - reach - STRIDE)), max(end, i + reach + STRIDE)
+    yield begin, end
+
+
 def _document_counts(docs: DataFrame, terms: dict[bytes, int]) -> np.ndarray:
     """In how many documents each term stands; tasks add up their own documents first."""
     shared = docs.sparkSession.sparkContext.broadcast(terms)
@@ -124,8 +153,8 @@ def find_contamination(
     """Benchmark items found in documents: (id, item id, first_word, cosine, overlap), a row per pair.
 
     Passages of every document and all items are compared in a latent semantic space of the items' TF-IDF
-    weights, whose document counts come from all documents; long items are searched for by their parts.  Documents
-    are then aligned with the whole item wherever a passage is near it:
+    weights, whose document counts come from all documents; long items are searched for by their parts.  Only stretches
+    around the rarest words of an item are compared, because every match holds one of them.  Documents are then aligned with the whole item wherever a passage is near it:
     the longest common subsequence of words must hold `overlap` of the item, and most of its answer if the answer
     column gives one.
 
@@ -173,23 +202,26 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
     targets = np.array([latent[x].sum(axis=0) for x in numbers])
     lengths = np.sqrt([squares[x].sum() for x in numbers])
     targets *= (lengths / np.maximum(np.linalg.norm(targets, axis=1), 1e-9) ** 2)[:, None]
-    shared = spark.sparkContext.broadcast((wanted, owners, terms, latent, squares, targets.T.astype(np.float32)))
+    names = list(terms)
+    signs = {names[i]: n for i, n in _signs([[terms[w] for w in words] for _, words, _ in wanted], counts, overlap).items()}
+    shared = spark.sparkContext.broadcast((wanted, owners, terms, latent, squares, targets.T.astype(np.float32), signs))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wanted, owners, terms, latent, squares, targets = shared.value
+        wanted, owners, terms, latent, squares, targets, signs = shared.value
         for batch in batches:
             out = []
             for doc, text in batch.itertuples(index=False, name=None):
                 words = plain_words(text)
                 near: dict[int, dict[int, float]] = {}
-                for scale, vectors in _passages(words, terms, latent, squares) if words else ():
-                    cosines = vectors @ targets
-                    if cosines.max() < CANDIDATE:
-                        continue
-                    for at, part in np.argwhere(cosines >= CANDIDATE).tolist():
-                        middle = (2 * at + scale) * STRIDE // 2
-                        places = near.setdefault(owners[part], {})
-                        places[middle] = max(places.get(middle, 0.0), float(cosines[at, part]))
+                for start, end in _stretches(words, signs):
+                    for scale, vectors in _passages(words[start:end], terms, latent, squares):
+                        cosines = vectors @ targets
+                        if cosines.max() < CANDIDATE:
+                            continue
+                        for at, part in np.argwhere(cosines >= CANDIDATE).tolist():
+                            middle = start + (2 * at + scale) * STRIDE // 2
+                            places = near.setdefault(owners[part], {})
+                            places[middle] = max(places.get(middle, 0.0), float(cosines[at, part]))
                 for item, places in near.items():
                     name, passage, answer = wanted[item]
                     best = (0.0, 0, 0.0)

@@ -12,8 +12,8 @@ from unicodedata import is_normalized
 WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 #: A single line break between two visible characters is a piece of its own.
 LINE_BREAKS = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
-#: Words remembered by one Python worker (about 150 bytes each).
-MEMO_WORDS = 1_500_000
+#: Words remembered by one Python worker, at up to 360 bytes each.
+MEMO_WORDS = 700_000
 
 
 class _OddSpacing(Exception):
@@ -81,7 +81,7 @@ class WordMemo(dict):
             ids = self[first] + b"".join([self._piece(x, "") for x in rest]) if rest else self.plain(" " + word)
         else:
             ids = self._piece(word, " ")
-        if len(word) <= 64:
+        if len(word) <= 64 and "\n" not in word:
             self[word] = ids
         return ids
 

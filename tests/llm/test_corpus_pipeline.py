@@ -24,3 +24,17 @@ def test_documents_with_null_and_repeated_ids_are_treated_like_others(spark, tmp
     wanted = [(9, a), (None, b), (3, f"{c} "), (9, d), (9, e)]
     assert sorted([(r["doc_id"], r["text"]) for r in left.collect()], key=str) == sorted(wanted, key=str)
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {None, 3, 9}
+
+
+def test_columns_of_any_name_and_empty_tables(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, row string, score string, document int, first int"
+    for name, rows in (("some", [(1, "one two", "en", "r", "s", 3, 4), (2, None, None, None, None, None, None)]), ("none", [])):
+        folder = f"{tmp_path}/{name}"
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        left = spark.read.parquet(f"{folder}/documents.parquet")
+        for step, stage in corpus_pipeline.STAGES[:-1]:
+            left = stored(stage(spark, left, folder), step.replace(" ", "-"))
+        assert sorted([tuple(r)[:-1] for r in left.collect()], key=str) == sorted(rows, key=str)
+        assert {r["doc_id"] for r in corpus_pipeline.run(spark, folder).collect()} == {r[0] for r in rows}
