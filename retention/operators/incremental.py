@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retention.operators.stats import order_stats
+from retention.functions.columns import AS_OF
+from retention.operators.features import customer_features
+from retention.operators.stats import event_stats, order_stats
 
 
 def _add_nullable(a, b):
@@ -34,6 +36,28 @@ def merge_order_stats(previous: DataFrame, new_orders: DataFrame) -> DataFrame:
     return untouched.unionByName(changed)
 
 
+def withdrawn_files(files: DataFrame) -> DataFrame:
+    """Files delivered twice: those named ``...-resend.json`` or ``.csv`` whose first delivery is in ``files`` too."""
+    names = files.select("source_file").distinct()
+    first = F.regexp_replace("source_file", r"-resend(\.json|\.csv)$", "$1")
+    again = names.select("source_file", first.alias("first")).filter(F.col("source_file") != F.col("first"))
+    return again.join(names.withColumnRenamed("source_file", "first"), "first", "left_semi").select("source_file")
+
+
+def refresh_gold(gold: DataFrame, touched: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame,
+                 as_of=AS_OF) -> DataFrame:
+    """Gold after changes: the ``touched`` users (user_id) computed anew, the stored rows of all others kept.
+
+    ``users``, ``orders`` and ``events`` are the tables after the changes.  Only rows of touched users are
+    shuffled and aggregated, so distinct counts, first and latest values can also fall.
+    """
+    def concerned(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "user_id", "left_semi")
+
+    anew = customer_features(concerned(users), order_stats(concerned(orders)), event_stats(concerned(events)), as_of)
+    return gold.join(touched, "user_id", "left_anti").select(*gold.columns).unionByName(anew)
+
+
 def gold_totals_by_day(users: DataFrame, orders: DataFrame, events: DataFrame,
                        landings: DataFrame) -> DataFrame:
     """Size and totals of the gold table as it stood after each landing day.

@@ -36,6 +36,7 @@ from pyspark.sql.types import IntegerType
 from retention.functions import forest_eval
 from retention.functions.columns import key_uniform
 from retention.operators.metrics import classifier_metrics
+from retention.operators.profile import describe
 
 # Model inputs, in the order the model uses them.
 NUMERIC_INPUTS = [
@@ -327,3 +328,47 @@ def register_scorer(spark: SparkSession, name: str, export: dict) -> None:
         return pd.Series((forest_eval.probability(export, x) > 0.5).astype("int32"))
 
     spark.udf.register(name, churn_predict)
+
+
+# ---------------------------------------------------------------------------
+# Reasons for a prediction
+# ---------------------------------------------------------------------------
+
+def typical_values(train: DataFrame) -> dict:
+    """The lower median of each number and the most frequent text (ties: the first) of each other model input."""
+    texts = [c for c in MODEL_INPUTS if c not in NUMERIC_INPUTS]
+    typical = {r["feature"]: r["p50"] for r in describe(train, NUMERIC_INPUTS).collect()}
+    for c in texts:
+        top = train.filter(F.col(c).isNotNull()).groupBy(c).count().orderBy(F.desc("count"), c).first()
+        typical[c] = top[0] if top else None
+    return typical
+
+
+def prediction_reasons(scored: DataFrame, export: dict, typical: dict) -> DataFrame:
+    """``scored`` once per model input: (..., input, probability, effect, main_reason).
+
+    The effect is by how much the probability falls when only that input is typical.  All variants of a row are
+    evaluated in one pass over the exported forest, next to the row, so nothing is shuffled.
+    """
+    cloudpickle.register_pickle_by_value(forest_eval)
+
+    @F.pandas_udf("array<double>")
+    def variants(*cols: pd.Series) -> pd.Series:
+        batch = dict(zip(MODEL_INPUTS, cols))
+        found = []
+        for name in (None, *MODEL_INPUTS):
+            changed = batch if name is None else {**batch, name: pd.Series([typical[name]] * len(cols[0]))}
+            x = forest_eval.input_matrix(export, changed, NUMERIC_INPUTS, ONE_HOT_INPUTS)
+            found.append(forest_eval.probability(export, x))
+        return pd.Series(list(np.column_stack(found)))
+
+    rows = scored.withColumn("_p", variants(*[F.col(c) for c in MODEL_INPUTS]))
+    effects = F.array(*[
+        F.struct(F.lit(c).alias("input"), (F.col("_p")[0] - F.col("_p")[i]).alias("effect"))
+        for i, c in sorted(enumerate(MODEL_INPUTS, 1), key=lambda x: x[1])
+    ])
+    largest = F.array_max(F.transform("_effects", lambda e: e["effect"]))
+    main = F.filter("_effects", lambda e: e["effect"] == F.col("_largest"))[0]["input"]
+    named = rows.withColumn("_effects", effects).withColumn("_largest", largest).withColumn("_main", main)
+    return named.select(*scored.columns, F.col("_p")[0].alias("probability"), "_main", F.inline("_effects")).select(
+        *scored.columns, "input", "probability", "effect", (F.col("input") == F.col("_main")).alias("main_reason"))

@@ -235,6 +235,15 @@ def churn_rule_hits(users: DataFrame, orders: DataFrame, events_by_user: DataFra
     )
 
 
+def draw_churn(users: DataFrame, orders: DataFrame, events_by_user: DataFrame, as_of: dt.datetime = AS_OF,
+               seed: int = 42) -> DataFrame:
+    """Generated users with at least one order, with a churn label drawn by id with the probability of the rules."""
+    landed = users.withColumns({"landed_at": F.lit(as_of), "source_file": F.lit("")})
+    chances = churn_rule_hits(landed, orders, events_by_user, as_of).select(F.col("user_id").alias("id"), "churn_probability")
+    churn = key_uniform("id", seed, "churn") < F.col("churn_probability")
+    return users.join(chances, "id").select(*users.columns, churn.alias("churn"))
+
+
 def reduce_or(conditions: list[Column]) -> Column:
     out = conditions[0]
     for c in conditions[1:]:

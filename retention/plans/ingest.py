@@ -10,7 +10,7 @@ from retention.operators.quality import BRONZE_RULES, COUNT_SCHEMA, SILVER_RULES
 from retention.plans.common import new_store, start
 from retention.sources import schema as schemas
 from retention.sources.ingest import BronzeFeed
-from retention.sources.landing import LINE_COLUMNS, RESCUED, json_fields, parse_json_lines
+from retention.sources.landing import LINE_COLUMNS, RESCUED, dated_files, json_fields, numbered_lines, parse_json_lines
 from retention.sources.store import Store
 from retention.sources.tables import FEED_TABLES, read_table
 
@@ -26,8 +26,10 @@ def landed_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def bronze_feed(spark: SparkSession, folder: str, store: Store, feed: str) -> BronzeFeed:
-    """The bronze table of ``feed``: the given table as base plus loads in ``store``."""
-    return BronzeFeed(store, BRONZE_DATASETS[feed], read_table(spark, folder, FEED_TABLES[feed]), FEED_KINDS[feed])
+    """The bronze table of ``feed``: the given table as base plus loads in ``store``, with the columns it has gained."""
+    name = BRONZE_DATASETS[feed]
+    base = read_table(spark, folder, FEED_TABLES[feed])
+    return BronzeFeed(store, name, base, FEED_KINDS[feed], schemas.added_columns(store, name))
 
 
 def load_feed(spark: SparkSession, folder: str, store: Store, feed: str,
@@ -192,3 +194,34 @@ def full_refresh_feeds(spark: SparkSession, folder: str) -> DataFrame:
         ).select(F.lit(feed).alias("feed"), "source_file", "rows", "rescued")
         out = summary if out is None else out.unionByName(summary)
     return out
+
+
+def filled_columns(table: DataFrame) -> DataFrame:
+    """Rows with a value, per file and column of a bronze table: (source_file, column_name, filled)."""
+    counts = table.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(f"n_{c}") for c in table.columns if c != "source_file"])
+    pairs = [
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows" if c == "source_file" else f"`n_{c}`").alias("filled"))
+        for c in table.columns
+    ]
+    return counts.select("source_file", F.inline(F.array(*pairs)))
+
+
+def load_evolving_folders(spark: SparkSession, folder: str, landing: str, store: Store) -> DataFrame:
+    """Load each feed's new files from ``landing/<feed>``, letting its bronze table gain the fields they bring.
+
+    The schema grows first and is recorded in ``store``, where every later load finds it; then files whose name the
+    table lacks are loaded once.  Gives the rows with a value per feed, file and column.
+    """
+    start(spark)
+    out = None
+    for feed in FEED_TABLES:
+        lines = numbered_lines(dated_files(spark.read, f"{landing}/{feed}"))
+        named = lines.withColumn("feed", F.lit(feed))
+        inferred = schemas.infer_json_schema(named) if FEED_KINDS[feed] == "json" else schemas.infer_csv_schema(named)
+        bronze = bronze_feed(spark, folder, store, feed)
+        bronze = bronze.evolve(schemas.add_columns(store, bronze.name, bronze.schema, inferred))
+        bronze.load(lines, BRONZE_RULES[bronze.name])
+        filled = filled_columns(bronze.read()).select(F.lit(feed).alias("feed"), "*")
+        out = filled if out is None else out.unionByName(filled)
+    return out

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from retention.operators import ml
 from retention.operators.cleaning import clean_orders
 from retention.operators.features import GOLD_COLUMNS, prepare_training_rows as prepare_rows
+from retention.operators.profile import drift
 from retention.operators.reports import mrr_at_risk
 from retention.plans.common import gold, new_store, start
 from retention.plans.gold import CHURN_FEATURES_SQL
+from retention.plans.pipeline import refresh_churn_tables
 from retention.session import shared_folder
 from retention.sources.store import Store
 from retention.sources.tables import read_table
@@ -182,13 +184,37 @@ def report_mrr_at_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return mrr_at_risk(clean_orders(read_table(spark, folder, "purchases"), strict=False), predictions)
 
 
+def _exported(spark: SparkSession, home: Store, model: PipelineModel) -> dict:
+    stats = {k: tuple(v) for k, v in json.loads(home.properties(MODEL)["scaling"]).items()}
+    return ml.export_forest(spark, home.path(MODEL), model, stats)
+
+
+def explain_churn_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """What drives each churn prediction: the effect of every input against its typical value among the training rows."""
+    predicted = score_churn_users(spark, folder).filter(F.col("churn_prediction") == 1)
+    home = current_model(spark, folder)
+    model, _ = _load(home)
+    split = ml.with_split(_feature_table(spark, folder, new_store(spark, "explain_churn_predictions")))
+    typical = ml.typical_values(split.filter(F.col("split") == "train"))
+    reasons = ml.prediction_reasons(predicted, _exported(spark, home, model), typical)
+    return reasons.select("user_id", "input", "probability", "effect", "main_reason")
+
+
+def monitor_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input moved between gold over the given tables and gold after a refresh."""
+    start(spark)
+    store = new_store(spark, "monitor_feature_drift")
+    before = store.replace(gold(spark, folder), "gold_before")
+    texts = [c for c in ml.MODEL_INPUTS if c not in ml.NUMERIC_INPUTS]
+    return drift(before, refresh_churn_tables(spark, folder), ml.NUMERIC_INPUTS, texts)
+
+
 def score_via_sql_function(spark: SparkSession, folder: str, function: str = "churn_predict") -> DataFrame:
     """Gold rows scored by the published model exposed as a session SQL function."""
     start(spark)
     home = current_model(spark, folder)
     model, inputs = _load(home)
-    stats = {k: tuple(v) for k, v in json.loads(home.properties(MODEL)["scaling"]).items()}
-    ml.register_scorer(spark, function, ml.export_forest(spark, home.path(MODEL), model, stats))
+    ml.register_scorer(spark, function, _exported(spark, home, model))
     store = new_store(spark, "score_via_sql_function")
     view = f"gold_{store.root.rsplit('-', 1)[-1]}"
     gold(spark, folder).createOrReplaceTempView(view)

@@ -20,7 +20,8 @@ from retention.functions.columns import AS_OF, cast_int
 from retention.operators.cleaning import clean_orders, clean_users
 from retention.operators.erasure import mention_keys
 from retention.operators.features import customer_features
-from retention.operators.incremental import gold_totals_by_day, merge_order_stats
+from retention.operators.changes import merge_changes
+from retention.operators.incremental import gold_totals_by_day, merge_order_stats, refresh_gold, withdrawn_files
 from retention.operators.quality import BRONZE_RULES, COUNT_SCHEMA, SILVER_RULES, rule_counts
 from retention.operators.snapshots import SnapshotTable
 from retention.operators.stats import event_stats, order_stats
@@ -189,6 +190,33 @@ def refresh_order_stats_incremental(spark: SparkSession, folder: str) -> DataFra
     return store.replace(merge_order_stats(previous, new_orders), "user_order_stats_next")
 
 
+#: The user column of each bronze feed.
+USER_KEYS = {"users": "id", "orders": "user_id", "events": "user_id"}
+
+
+def update_gold_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after new files, files withdrawn because they came twice, and profile changes.
+
+    Bronze and silver are rewritten without the withdrawn rows.  Only users with an added, withdrawn or changed
+    row are computed anew.
+    """
+    start(spark)
+    store = new_store(spark, "update_gold_from_changes")
+    stored = store.replace(gold_of(spark, folder), "churn_features")
+    updates = read_table(spark, folder, "shopper_updates")
+    touched, remaining = updates.select(F.col("id").alias("user_id")), {}
+    for feed, key in USER_KEYS.items():
+        bronze = ingest(spark, folder, store, feed)
+        table, twice = bronze.read(), withdrawn_files(bronze.log())
+        remaining[feed] = store.replace(table.join(twice, "source_file", "left_anti"), f"{bronze.name}_remaining")
+        for rows in (bronze.loads(), table.join(twice, "source_file", "left_semi")):
+            touched = touched.unionByName(rows.select(F.col(key).alias("user_id")))
+    touched = store.replace(touched.filter(F.col("user_id").isNotNull()).distinct(), "touched_users")
+    users = store.replace(merge_changes(clean_users(remaining["users"]), updates), "churn_users")
+    orders = store.replace(clean_orders(remaining["orders"]), "churn_orders")
+    return store.replace(refresh_gold(stored, touched, users, orders, remaining["events"]), "churn_features_next")
+
+
 # ---------------------------------------------------------------------------
 # Erasure
 # ---------------------------------------------------------------------------

@@ -96,6 +96,27 @@ def label_synthetic_churn(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def synthesize_labelled_users(spark: SparkSession, folder: str) -> DataFrame:
+    """A churn training set of the given table's scale: users with a drawn label, and their orders and events.
+
+    All three are written as landing folders (users and orders as JSON lines, events as headed CSV).  Each feed is
+    generated from the one written before it, and the label is drawn by user id from the labelling rules over all three.
+    """
+    start(spark)
+    root = new_store(spark, "synthesize_labelled_users").path("landing")
+    fields = read_table(spark, folder, "shoppers").schema.fields[:11]
+    users = synth.generate_users(spark, scale_of(spark, folder)).select(*[F.col(f.name).cast(f.dataType) for f in fields])
+    orders = synth.generate_orders(users)
+    sinks.write_json(orders, f"{root}/orders", 10)
+    orders = sinks.read_json(spark, f"{root}/orders", orders.schema)
+    events = synth.generate_events(orders)
+    sinks.write_csv(events, f"{root}/events", 20)
+    events = sinks.read_csv(spark, f"{root}/events", events.schema)
+    labelled = synth.draw_churn(users, orders, event_stats(events))
+    sinks.write_json(labelled, f"{root}/users", 100)
+    return sinks.read_json(spark, f"{root}/users", labelled.schema)
+
+
 def export_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three bronze feeds back out as landing folders; files and rows per feed."""
     start(spark)

@@ -257,6 +257,13 @@ def assign_user_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.withColumnRenamed("_id", "user_sk")
 
 
+def number_users(ids: keys.LastingIds, users: DataFrame, load: int) -> DataFrame:
+    """Number the strict ``users`` of a load that are new, by first signup and then id; gives all numbers so far."""
+    firsts = users.groupBy("user_id").agg(F.min("creation_date").alias("first_created"))
+    ids.add(firsts, [F.col("first_created").asc_nulls_last(), F.col("user_id").asc()], load)
+    return ids.read().select("user_id", F.col("number").alias("user_sk"), "first_load")
+
+
 def preview_users_head(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten strict users in a repeatable order (a distributed top-k)."""
     start(spark)

@@ -130,7 +130,10 @@ class BronzeFeed:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Bronze rows from landed lines, in the bronze column order."""
         if self.kind == "json":
-            parsed = parse_json_lines(lines, json_fields(self.schema))
+            # Columns that arriving files brought take any value; those of the base table keep to their kind.
+            gained = frozenset(
+                f.name for f in (self.added or []) if f.name not in self.base.columns and isinstance(f.dataType, StringType))
+            parsed = parse_json_lines(lines, json_fields(self.schema), any_kind=gained)
         else:
             text_columns = [c for c in json_fields(self.schema).names]
             parsed = parse_csv_lines(lines, text_columns)

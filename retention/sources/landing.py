@@ -65,6 +65,19 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(*META_COLUMNS, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def dated_files(reader, folder: str):
+    """Whole files below ``folder``, in subfolders ``source_file=<name>/landed_at=<time>``, from a batch or stream reader."""
+    return reader.format("text").option("wholetext", True).schema(
+        "value string, source_file string, landed_at timestamp_ntz").load(folder)
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Landed lines of whole files (source_file, landed_at, value)."""
+    return files.select(
+        *META_COLUMNS, F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("pos", "line"),
+    ).select(*META_COLUMNS, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
@@ -91,10 +104,12 @@ def json_object(line: Column) -> Column:
     return F.try_parse_json(line).try_cast("map<string, variant>")
 
 
-def parse_json_lines(lines: DataFrame, fields: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_json_lines(lines: DataFrame, fields: StructType, keep: tuple[str, ...] = (),
+                     any_kind: frozenset[str] = frozenset()) -> DataFrame:
     """Bronze rows (``fields``, source_file, landed_at, _rescued_data) from JSON lines.
 
-    Columns named in ``keep`` (such as ``line_no``) are passed through at the end.
+    Columns named in ``keep`` (such as ``line_no``) are passed through at the end.  String fields named in
+    ``any_kind`` also take objects and lists, as JSON text.
     """
     parsed = lines.filter(~is_blank(F.col("line"))).select(
         *LINE_COLUMNS, *[c for c in keep if c not in LINE_COLUMNS], json_object(F.col("line")).alias("_obj")
@@ -103,13 +118,16 @@ def parse_json_lines(lines: DataFrame, fields: StructType, keep: tuple[str, ...]
     for f in fields.fields:
         value = f"try_element_at(_obj, '{f.name}')"
         ok = F.expr(_kind_ok_sql(f.dataType, f"schema_of_variant({value})"))
-        typed = F.expr(f"try_variant_get({value}, '$', '{f.dataType.simpleString()}')")
-        columns.append(F.when(ok, typed).alias(f.name))
+        typed = F.when(ok, F.expr(f"try_variant_get({value}, '$', '{f.dataType.simpleString()}')"))
+        if f.name in any_kind:
+            typed = typed.when(F.expr(f"schema_of_variant({value}) <> 'VOID'"), F.expr(f"to_json({value})"))
+        columns.append(typed.alias(f.name))
 
     # Rescue a field when it is unknown, or non-null and of the wrong kind.
     kind = "schema_of_variant(v)"
     cases = " ".join(
-        f"WHEN name = '{f.name}' THEN NOT ({kind} = 'VOID' OR {_kind_ok_sql(f.dataType, kind)})"
+        f"WHEN name = '{f.name}' THEN "
+        + ("false" if f.name in any_kind else f"NOT ({kind} = 'VOID' OR {_kind_ok_sql(f.dataType, kind)})")
         for f in fields.fields
     )
     rescued_map = F.expr(f"map_filter(_obj, (name, v) -> CASE {cases} ELSE true END)")

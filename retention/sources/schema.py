@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retention.sources.landing import csv_fields, is_blank, json_object
+from retention.sources.store import Store
 
 SCHEMA_ROWS = "feed string, column_name string, data_type string"
 
@@ -69,3 +70,34 @@ def evolve(known: DataFrame, inferred: DataFrame) -> DataFrame:
 def to_struct(rows: list) -> StructType:
     """A StructType from (column_name, data_type) pairs, in the given order."""
     return StructType.fromDDL(", ".join(f"`{name}` {dtype}" for name, dtype in rows))
+
+
+SCHEMA_VERSIONS = "bronze_schema_versions"
+
+
+def added_columns(store: Store, table: str) -> StructType:
+    """Columns that a bronze table has gained so far, oldest first, as recorded in the store."""
+    if not store.exists(SCHEMA_VERSIONS):
+        return StructType()
+    rows = store.read(SCHEMA_VERSIONS).filter(F.col("table_name") == table)
+    found = rows.orderBy("version", "column_name").select("column_name", "data_type").collect()
+    return to_struct(found) if found else StructType()
+
+
+def add_columns(store: Store, table: str, known: StructType, inferred: DataFrame) -> StructType:
+    """Record the ``inferred`` columns (column_name, data_type) that ``known`` lacks as the table's next version.
+
+    Gives all columns gained so far.  Without a new one nothing is written, so a repeated load keeps the version.
+    """
+    new = sorted(tuple(r) for r in inferred.select("column_name", "data_type").collect() if r[0] not in known.names)
+    if new:
+        version = 1
+        if store.exists(SCHEMA_VERSIONS):
+            last = store.read(SCHEMA_VERSIONS).filter(F.col("table_name") == table).agg(F.max("version")).first()[0]
+            version += last or 0
+        rows = [(table, version, name, data_type) for name, data_type in new]
+        store.append(
+            store.spark.createDataFrame(rows, "table_name string, version int, column_name string, data_type string"),
+            SCHEMA_VERSIONS,
+        )
+    return added_columns(store, table)

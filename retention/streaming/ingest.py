@@ -1,50 +1,19 @@
 """Continuous ingest of landed CSV event files into bronze events.
 
-The landing folder is read as a file stream, whole files in landing
-(modification time) order.  Each micro-batch becomes landed lines with the
-file's name relative to the landing root, and is handed to the bronze
-loader, which appends every file name exactly once: a micro-batch replayed
+The landing folder (subfolders ``source_file=<name>/landed_at=<time>``) is read
+as a file stream, whole files in the order in which they were written.  Each
+micro-batch becomes landed lines and is handed to the bronze loader, which appends every file name exactly once: a micro-batch replayed
 after a failure finds its files either committed (and skips them) or not
 (and loads them again into the same load partition).
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retention.sources.ingest import BronzeFeed
-from retention.sources.landing import META_COLUMNS
-
-
-def landed_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """Whole landed files below ``root`` as a stream (path, modification time, text)."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(root)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_modification_time").alias("mtime"),
-            F.col("value"),
-        )
-    )
-
-
-def to_landed_lines(files: DataFrame, root: str) -> DataFrame:
-    """Landed lines (source_file relative to ``root``, landed_at, line_no, line)."""
-    relative = F.regexp_extract("path", re.escape(root.rstrip("/")) + "/(.*)$", 1)
-    exploded = files.select(
-        relative.alias("source_file"),
-        F.col("mtime").cast("timestamp_ntz").alias("landed_at"),
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("pos", "line"),
-    )
-    return exploded.select(*META_COLUMNS, (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+from retention.sources.landing import dated_files, numbered_lines
 
 
 def start_event_ingest(spark: SparkSession, root: str, bronze: BronzeFeed, checkpoint: str,
@@ -52,14 +21,14 @@ def start_event_ingest(spark: SparkSession, root: str, bronze: BronzeFeed, check
     """Keep loading event files that land below ``root`` into ``bronze``."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = to_landed_lines(batch, root).persist()
+        lines = numbered_lines(batch).persist()
         try:
             bronze.load(lines)
         finally:
             lines.unpersist()
 
     return (
-        landed_files_stream(spark, root, max_files_per_trigger)
+        dated_files(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger), root)
         .writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=interval)
