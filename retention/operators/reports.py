@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retention.operators.ordered import running_sum
+
 PERIODS = ("month_number", "calendar_month")
 MOVEMENTS = ("MRR", "new_mrr", "returned_mrr", "expansion_mrr", "contraction_mrr", "lost_mrr")
 
@@ -201,3 +203,40 @@ def mrr_movements(orders: DataFrame) -> DataFrame:
     return calendar.join(sums, "month", "left").select(
         "month", *[(F.coalesce(c, zero) / F.lit(1000.0)).alias(c) for c in MOVEMENTS]
     )
+
+
+def mrr_by_country_at_order(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly revenue by the country of the profile that was valid at each order: (month, country, orders, customers, MRR).
+
+    A user's versions never overlap, so an order meets one at most and no order counts twice.  Orders are summed per
+    user first, which also gives distinct customers without a shuffle of all ids.
+    """
+    placed = orders.filter(F.col("user_id").isNotNull() & F.col("creation_date").isNotNull()).select(
+        "user_id", "creation_date", "amount").alias("o")
+    lived = history.select("user_id", "country", "valid_from", "valid_to").alias("h")
+    at = F.col("o.creation_date")
+    valid = (F.col("o.user_id") == F.col("h.user_id")) & (
+        F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    per_user = placed.join(lived, valid, "left").groupBy(
+        F.to_date(F.trunc(at, "month")).alias("month"), "country", F.col("o.user_id").alias("user")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
+    return per_user.groupBy("month", "country").agg(
+        F.sum("n").alias("orders"), F.count(F.lit(1)).alias("customers"), (F.sum("amount") / F.lit(1000.0)).alias("MRR"))
+
+
+def campaign_reach(scored: DataFrame) -> DataFrame:
+    """Share of churners reached by contacting the likeliest first, tenth by tenth: (tenth, customers, ..., reached, lift).
+
+    ``scored`` holds user_id, probability and churn.  Ranks are running counts over ranges of the order, so no task
+    sorts all customers.
+    """
+    ranked = running_sum(scored.withColumn("one", F.lit(1).cast("long")), [F.desc("probability"), F.col("user_id")], ["one"])
+    count = scored.count()
+    tenths = ranked.groupBy(F.ceil(F.lit(10) * F.col("cum_one") / F.lit(max(count, 1))).cast("int").alias("tenth")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("churn") == 1).alias("churners"),
+        F.min("probability").alias("lowest_probability"))
+    # At most ten rows from here on.
+    so_far, every = Window.orderBy("tenth"), Window.partitionBy(F.lit(1))
+    reached = F.sum("churners").over(so_far) / F.nullif(F.sum("churners").over(every), F.lit(0))
+    contacted = F.sum("customers").over(so_far) / F.lit(max(count, 1))
+    return tenths.select("*", reached.alias("reached"), (reached / contacted).alias("lift")).orderBy("tenth")

@@ -16,7 +16,9 @@ from retention.operators import ml
 from retention.operators.cleaning import clean_orders
 from retention.operators.features import GOLD_COLUMNS, prepare_training_rows as prepare_rows
 from retention.operators.profile import drift
-from retention.operators.reports import mrr_at_risk
+from retention.operators.history import PROFILE_FIELDS, current_profiles
+from retention.operators.reports import campaign_reach, mrr_at_risk
+from retention.operators.stats import order_stats
 from retention.plans.common import gold, new_store, start
 from retention.plans.gold import CHURN_FEATURES_SQL
 from retention.plans.pipeline import refresh_churn_tables
@@ -200,6 +202,24 @@ def explain_churn_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return reasons.select("user_id", "input", "probability", "effect", "main_reason")
 
 
+def retention_contact_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Contact details and revenue of every user predicted to churn, from the latest change or else the latest feed row."""
+    predicted = score_churn_users(spark, folder).filter(F.col("churn_prediction") == 1)
+    contacts = current_profiles(read_table(spark, folder, "shoppers"), read_table(spark, folder, "shopper_updates"))
+    revenue = order_stats(clean_orders(read_table(spark, folder, "purchases"))).select("user_id", "total_amount")
+    users = predicted.select("user_id").distinct().join(contacts, "user_id").join(revenue, "user_id", "left")
+    return users.select("user_id", *PROFILE_FIELDS, "total_amount")
+
+
+def report_campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """How many churners of the test split a campaign reaches, tenth by tenth of the predicted probability."""
+    start(spark)
+    model, _ = _load(current_model(spark, folder))
+    table = ml.with_split(_feature_table(spark, folder, new_store(spark, "report_campaign_reach")))
+    scored = ml.churn_probability(model, table.filter(F.col("split") == "test"))
+    return campaign_reach(scored.select("user_id", "probability", F.col(ml.LABEL).alias("churn")))
+
+
 def monitor_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each model input moved between gold over the given tables and gold after a refresh."""
     start(spark)

@@ -12,6 +12,7 @@ from retention.operators import reports
 from retention.operators.cleaning import clean_orders
 from retention.plans.common import gold, start, strict_users
 from retention.plans.gold import CHURN_FEATURES_SQL, CLEAN_ORDERS_LENIENT_SQL, CLEAN_USERS_STRICT_SQL
+from retention.plans.tables import build_profile_history
 from retention.sources.tables import read_table
 
 TOTAL_MRR_SQL = f"""
@@ -122,3 +123,10 @@ def report_churn_by_signup_cohort(spark: SparkSession, folder: str) -> DataFrame
     """Churn label rate of gold customers per signup month."""
     start(spark)
     return reports.churn_by_signup_cohort(gold(spark, folder))
+
+
+def report_mrr_by_country_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the country in which customers lived when they ordered."""
+    history = build_profile_history(spark, folder)
+    orders = clean_orders(read_table(spark, folder, "purchases"), strict=False)
+    return reports.mrr_by_country_at_order(orders, history)

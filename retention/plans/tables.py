@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from retention.functions.columns import parse_raw_date
 from retention.operators import changes, keys
 from retention.operators.cleaning import STRICT_USER_COLUMNS
+from retention.operators.history import profile_history
 from retention.operators.snapshots import SnapshotTable
 from retention.plans.common import gold, new_store, start, strict_orders, strict_users
 from retention.plans.gold import (
@@ -257,6 +258,13 @@ def assign_user_surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.withColumnRenamed("_id", "user_sk")
 
 
+def build_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each user's profile with its period, written as a table."""
+    start(spark)
+    history = profile_history(read_table(spark, folder, "shoppers"), read_table(spark, folder, "shopper_updates"))
+    return new_store(spark, "build_profile_history").replace(history, "profile_history")
+
+
 def number_users(ids: keys.LastingIds, users: DataFrame, load: int) -> DataFrame:
     """Number the strict ``users`` of a load that are new, by first signup and then id; gives all numbers so far."""
     firsts = users.groupBy("user_id").agg(F.min("creation_date").alias("first_created"))
