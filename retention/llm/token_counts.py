@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retention.llm.bpe_stream import sufficient_lookahead
 from retention.llm.tokens import WORD_STARTS, word_memo
 
 #: Texts longer than this many characters are encoded chunk by chunk.
@@ -35,6 +38,38 @@ def _cut(left, left_at: int, right, right_at: int, text: str, low: int, high: in
     return None
 
 
+def _cut_in_letters(left, left_at: int, right, right_at: int, text: str, high: int, lookahead: int) -> tuple[int, int] | None:
+    """As `_cut`, inside a run of letters, which scripts without spaces have.
+
+    Tokens that end `lookahead` characters before the end of the left chunk cannot change any more.  Where the right chunk
+    has a boundary at such a place too, both agree from there on, because no merge crosses it.
+    """
+    early, end = {}, None
+    for n in range(len(right)):
+        begin, after = right.token_to_chars(n)
+        if begin + right_at > high - lookahead:
+            break
+        if end is not None and begin >= end:
+            early[begin + right_at] = n
+        end = after
+    for n in range(len(left) - 1, 0, -1):
+        found = left.token_to_chars(n)[0] + left_at
+        if found < right_at:
+            break
+        if found in early and left.token_to_chars(n - 1)[1] + left_at <= found and text[found - 1 : found + 1].isalpha():
+            return n, early[found]
+    return None
+
+
+@lru_cache(maxsize=2)
+def _lookahead(tokenizer) -> int | None:
+    """The sufficient lookahead of a byte-level tokeniser; other kinds may treat the ends of words apart."""
+    settings = json.loads(tokenizer.to_str())
+    if (settings["pre_tokenizer"] or {}).get("type") != "ByteLevel" or settings["normalizer"]:
+        return None
+    return sufficient_lookahead([tuple(m) for m in settings["model"]["merges"]])
+
+
 def chunked_ids(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:
     """The ids of a text, never encoding more than is needed at once.
 
@@ -47,6 +82,8 @@ def chunked_ids(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = O
         begin = max(start, end - width)
         right = tokenizer.encode(text[begin : end + chunk], add_special_tokens=False)
         cut = _cut(left, start, right, begin, text, begin, end) if begin > start else None
+        if cut is None and begin > start and (reach := _lookahead(tokenizer)) is not None:
+            cut = _cut_in_letters(left, start, right, begin, text, end, reach)
         if cut:
             parts.append(np.asarray(left.ids, "<u4")[done : cut[0]])
             left, start, done, end, width = right, begin, cut[1], end + chunk, overlap

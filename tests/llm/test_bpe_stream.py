@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from retention.llm.bpe_stream import PART_CHARS, Transducer, decode_ids, encode_texts, sufficient_lookahead
+from retention.llm.token_counts import chunked_ids
 from retention.llm.tokens import tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -51,6 +52,14 @@ def test_pieces_longer_than_a_part(codec, library):
         assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_chunks_of_texts_without_spaces(library):
+    draw = random.Random(9)
+    for letters in ("中文字符的長文本", "abcdefgh", "éàüß中"):
+        text = "".join(draw.choices(letters, k=12_000))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert chunked_ids(library, text, chunk=1500, overlap=100).tolist() == ids
+
+
 def _merged(text: str, merges: list[tuple[str, str]]) -> list[str]:
     """BPE as defined: every merge of the list in order, from left to right."""
     tokens = list(text)
