@@ -56,11 +56,10 @@ def assign_identity(df: DataFrame, order: list, start: int = 1,
         "_range",
         (F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     )
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    numbered = ranged.withColumn("_rn", within).join(F.broadcast(offsets), "_range")
+    numbered = ranged.join(F.broadcast(offsets), "_range")
     return numbered.select(
         *df.columns,
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn") + F.lit(start - 1)).cast("bigint").alias("_id"),
+        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_place") + F.lit(start - 1)).cast("bigint").alias("_id"),
     )
 
 
