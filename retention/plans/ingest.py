@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retention.operators.quality import BRONZE_RULES, COUNT_SCHEMA, SILVER_RULES, rule_counts
 from retention.plans.common import new_store, start
 from retention.sources import schema as schemas
+from retention.sources.csv_file import read_csv_file
 from retention.sources.ingest import BronzeFeed
 from retention.sources.landing import LINE_COLUMNS, RESCUED, dated_files, json_fields, numbered_lines, parse_json_lines
 from retention.sources.store import Store
@@ -225,3 +226,12 @@ def load_evolving_folders(spark: SparkSession, folder: str, landing: str, store:
         filled = filled_columns(bronze.read()).select(F.lit(feed).alias("feed"), "*")
         out = filled if out is None else out.unionByName(filled)
     return out
+
+
+def load_customer_list(spark: SparkSession, folder: str, path: str, store: Store) -> DataFrame:
+    """Customers from one CSV file, with the types of bronze users, stored as ``customer_list``.
+
+    Values that fit no column stay in the stored ``_rescued_data``; the returned rows hold the customer's fields.
+    """
+    fields = json_fields(read_table(spark, folder, FEED_TABLES["users"]).schema)
+    return store.replace(read_csv_file(spark, path, fields), "customer_list").select(*fields.names)

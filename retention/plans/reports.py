@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retention.operators import reports
+from retention.operators import reports, visits
 from retention.operators.cleaning import clean_orders
-from retention.plans.common import gold, start, strict_users
-from retention.plans.gold import CHURN_FEATURES_SQL, CLEAN_ORDERS_LENIENT_SQL, CLEAN_USERS_STRICT_SQL
+from retention.plans.common import gold, start, strict_orders, strict_users
+from retention.plans.gold import (
+    CHURN_FEATURES_SQL, CLEAN_ORDERS_LENIENT_SQL, CLEAN_ORDERS_STRICT_SQL, CLEAN_USERS_STRICT_SQL, STRICT_DATE_SQL,
+)
 from retention.plans.tables import build_profile_history
 from retention.sources.tables import read_table
 
@@ -78,6 +80,28 @@ SELECT c.m AS month,
 FROM c LEFT JOIN moves USING (m) GROUP BY c.m
 """
 
+ORDERS_WITH_VISITS_SQL = f"""
+WITH e AS (SELECT user_id, {STRICT_DATE_SQL.format(c='date')} AS seen, event_id, session_id, platform FROM app_actions),
+o AS (SELECT row_number() OVER () AS n, * FROM ({CLEAN_ORDERS_STRICT_SQL})),
+v AS (SELECT n, e.*, row_number() OVER (PARTITION BY n ORDER BY seen DESC, event_id DESC NULLS LAST,
+                                        session_id DESC NULLS LAST, platform DESC NULLS LAST) AS place
+      FROM o JOIN e ON e.user_id = o.user_id AND e.seen <= o.creation_date)
+SELECT order_id, o.user_id, creation_date, amount, session_id, platform,
+       date_diff('second', v.seen, creation_date) AS seconds_before
+FROM o LEFT JOIN v ON v.n = o.n AND place = 1
+"""
+
+ACTIVE_CUSTOMERS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, CAST({STRICT_DATE_SQL.format(c='date')} AS DATE) AS seen FROM app_actions
+           WHERE user_id IS NOT NULL AND {STRICT_DATE_SQL.format(c='date')} IS NOT NULL),
+c AS (SELECT CAST(unnest(generate_series(min(seen), max(seen), INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+a AS (SELECT day, user_id, bool_or(seen = day) AS that_day, bool_or(seen > day - 30) AS now, bool_or(seen < day) AS before
+      FROM c JOIN e ON seen BETWEEN day - 30 AND day GROUP BY ALL)
+SELECT day, count(user_id) FILTER (WHERE that_day) AS active_day, count(user_id) FILTER (WHERE now) AS active_30_days,
+       count(user_id) FILTER (WHERE now AND NOT before) AS joined, count(user_id) FILTER (WHERE NOT now) AS lapsed
+FROM c LEFT JOIN a USING (day) GROUP BY day
+"""
+
 
 def _lenient_orders(spark: SparkSession, folder: str) -> DataFrame:
     return clean_orders(read_table(spark, folder, "purchases"), strict=False)
@@ -130,3 +154,15 @@ def report_mrr_by_country_at_order(spark: SparkSession, folder: str) -> DataFram
     history = build_profile_history(spark, folder)
     orders = clean_orders(read_table(spark, folder, "purchases"), strict=False)
     return reports.mrr_by_country_at_order(orders, history)
+
+
+def attribute_orders_to_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict orders with the session and platform of the customer's last app visit before each."""
+    start(spark)
+    return visits.last_visit_before(strict_orders(spark, folder), read_table(spark, folder, "app_actions"))
+
+
+def report_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per day who use the app, return to it or have been silent for thirty days."""
+    start(spark)
+    return visits.active_customers(read_table(spark, folder, "app_actions"))
