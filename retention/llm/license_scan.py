@@ -43,10 +43,12 @@ class Template:
         for state in range(self.end, -1, -1):
             for target in skips.get(state, ()):
                 self.reach[state] |= self.reach[target]
-        mandatory = min((s for s in self.reach[0] if s not in skips), default=0)
-        #: Words that every match holds, by which texts are looked through quickly.
-        self.anchor = b" " + b" ".join(self.reads[mandatory : mandatory + 2]) + b" "
-        self.lead = mandatory
+        left_out = {i for state, targets in skips.items() for i in range(state, max(targets))}
+        first = next((i for i in range(self.end) if i not in left_out), self.end)
+        after = next((i for i in range(first, self.end) if i in left_out), self.end)
+        #: The first words that stand together in every match, by which texts are looked through quickly.
+        self.anchor = b" " + b" ".join(self.reads[first : min(after, first + 3)]) + b" "
+        self.lead = first
 
     def match(self, words: list[bytes], start: int) -> bool:
         """Whether the wording stands at a word of the text, complete but for what may be left out."""
@@ -83,11 +85,11 @@ def _places(line: bytes, phrase: bytes) -> list[int]:
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    templates: Mapping[str, str] = TEMPLATES,
+    templates: Mapping[str, tuple[str, ...]] = TEMPLATES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Licence phrases and wordings in every whole text.
+    """Licence phrases and wordings in every whole text; `templates` has the forms of wording of each label.
 
     Gives per input row: id, n_words, n_base (places of all phrases), first_word and last_word (of those places,
     words counted from 0, null without any), base_labels (of the phrases), labels (also of the templates found;
@@ -103,7 +105,7 @@ def scan_licenses(
 
     @F.pandas_udf(result)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automata = {label: Template(markup) for label, markup in templates.items()}
+        automata = [(label, Template(markup)) for label, forms in templates.items() for markup in forms]
         wanted = [(b" " + b" ".join(plain_words(phrase)) + b" ", label) for phrase, label in phrases.items()]
         for texts in batches:
             rows = []
@@ -112,7 +114,7 @@ def scan_licenses(
                 line = b" " + b" ".join(words) + b" "
                 places = [(at, label) for phrase, label in wanted for at in _places(line, phrase)]
                 base = {label for _, label in places}
-                more = {label for label, automaton in automata.items() if automaton.found(words, line)}
+                more = {label for label, automaton in automata if automaton.found(words, line)}
                 rows.append((
                     len(words), len(places), min(places)[0] if places else None, max(places)[0] if places else None,
                     ",".join(sorted(base)), ",".join(sorted(base | more)), 1.0 if more else 0.5 if base else 0.0,

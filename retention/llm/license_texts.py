@@ -25,13 +25,11 @@ TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS;
 AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
 ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-BSD_NAMES = """
+#: The BSD licence with the clause on the use of names.
+BSD_3 = BSD.replace("{any 60}", """{any 1}
 Neither the name of {any 12} nor the names of its contributors may be used to endorse or promote products derived
 from this software without specific prior written permission.
-"""
-APACHE_2 = "{optional: Licensed under the} Apache License {optional: , Version} 2.0"
-GPL_2 = "GNU General Public License {optional: as published by the Free Software Foundation; either} version 2"
-GPL_3 = "GNU General Public License {optional: as published by the Free Software Foundation; either} version 3"
+""")
 ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
@@ -52,21 +50,33 @@ CREATIVE_COMMONS = {
 }
 VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+PUBLISHED = "{optional: as published by the Free Software Foundation; either}"
+
+
+def gnu_forms(name: str, short: str, version: str) -> tuple[str, ...]:
+    """Ways to name a version of a GNU licence, such as "... License, version 3", "... License v3.0" and "GPLv3"."""
+    zero = "" if "." in version else "{optional: .0}"
+    return (
+        f"GNU {name} License {PUBLISHED} version {version}", f"GNU {name} License v{version} {zero}",
+        f"{short}v{version}", f"{short}-{version}.0" if zero else f"{short}-{version}",
+    )
+
+
 TEMPLATES = {
-    "mit-text": MIT,
-    "bsd-text": BSD,
-    "bsd-3-clause": BSD_NAMES,
-    "apache-2.0": APACHE_2,
-    "gpl-2.0": GPL_2,
-    "gpl-3.0": GPL_3,
-    "lgpl-2.1": "GNU Lesser General Public License {optional: as published by the Free Software Foundation; either} version 2.1",
-    "lgpl-3.0": "GNU Lesser General Public License {optional: as published by the Free Software Foundation; either} version 3",
-    "agpl-3.0": "GNU Affero General Public License {optional: as published by the Free Software Foundation; either} version 3",
-    "mpl-2.0": "Mozilla Public License {optional: , v.} {optional: Version} 2.0",
-    "isc-text": ISC,
-    "cc0-1.0": "CC0 1.0",
+    "mit-text": (MIT,),
+    "bsd-text": (BSD,),
+    "bsd-3-clause": (BSD_3, "BSD-3-Clause"),
+    "apache-2.0": ("Apache License {optional: , Version} 2.0", "Apache-2.0"),
+    "gpl-2.0": gnu_forms("General Public", "GPL", "2"),
+    "gpl-3.0": gnu_forms("General Public", "GPL", "3"),
+    "lgpl-2.1": gnu_forms("Lesser General Public", "LGPL", "2.1"),
+    "lgpl-3.0": gnu_forms("Lesser General Public", "LGPL", "3"),
+    "agpl-3.0": gnu_forms("Affero General Public", "AGPL", "3"),
+    "mpl-2.0": ("Mozilla Public License {optional: , v.} {optional: Version} 2.0", "MPL-2.0"),
+    "isc-text": (ISC,),
+    "cc0-1.0": ("CC0 1.0",),
 } | {
-    f"cc-{terms}-{version}{form}": f"{lead} {name} {version}"
+    f"cc-{terms}-{version}{form}": (f"{lead} {name} {version}",)
     for terms, full in CREATIVE_COMMONS.items() for version in VERSIONS
     for form, lead, name in (("", "CC", terms), ("-name", "Creative Commons", full))
 }
