@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 #: Subwords that one window holds, and how many of them a window takes over from the one before as context only.
-WINDOW, CONTEXT = 32, 8
+WINDOW, CONTEXT = 64, 8
 SIZE, SINGLE, GROUPS = 16, 64, 64
-BATCH = 64
+#: Windows per step of the first fit, and of a pass over all texts; a pass shuffles so many windows at a time.
+BATCH, PASS_BATCH, SHUFFLED = 32, 256, 4096
 
 
 @dataclass
@@ -23,8 +25,8 @@ class AttentionModel:
     classes: np.ndarray
     within: np.ndarray
 
-    def forward(self, ids: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Logits of the next class at each place of the windows `ids` (windows x places)."""
+    def forward(self, ids: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, tuple]:
+        """Logits of the next class at each place of the windows `ids` (windows x places), or only where `wanted`."""
         w = self.weights
         state = w["embedding"][ids] + w["place"][: ids.shape[1]]
         query, key, value = state @ w["query"], state @ w["key"], state @ w["value"]
@@ -34,6 +36,8 @@ class AttentionModel:
         mixed = attention @ value
         hidden = np.maximum(state + mixed, 0)
         both = np.concatenate([state, hidden], axis=2)
+        if wanted is not None:
+            both = both[wanted]
         return np.clip(both @ w["output"] + w["bias"], -60, 60), (state, query, key, value, attention, hidden, both)
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -55,12 +59,12 @@ class AttentionModel:
         for at in range(0, len(owner), 64):
             part = slice(at, at + 64)
             ids = flat[begin[part, None] + np.arange(WINDOW + 1)]
-            logits, _ = self.forward(ids[:, :-1])
-            following = ids[:, 1:]
-            chosen = np.take_along_axis(logits, self.classes[following][..., None], axis=2)[..., 0]
-            scores = chosen - np.log(np.exp(logits).sum(axis=2)) + self.within[following]
             scored = (places < left[part, None]) & ((places >= CONTEXT) | (inner[part, None] == 0))
-            totals[part] = np.where(scored, scores, 0).sum(axis=1)
+            logits, _ = self.forward(ids[:, :-1], scored)
+            following = ids[:, 1:][scored]
+            chosen = logits[np.arange(len(following)), self.classes[following]]
+            scores = chosen - np.log(np.exp(logits).sum(axis=1)) + self.within[following]
+            totals[part] = np.bincount(np.nonzero(scored)[0], scores, len(ids))
         return np.bincount(owner, totals, len(texts)) / np.log(10)
 
 
@@ -98,20 +102,67 @@ def train_attention(texts: list[np.ndarray], counts: np.ndarray, steps: int = 15
     weights["bias"] = np.log(np.maximum(total, 0.5) / total.sum()).astype(np.float32)
     model = AttentionModel(weights, classes, np.log(counts / total[classes]).astype(np.float32))
     flat = np.concatenate([*texts, np.zeros(WINDOW + 1, np.int64)])
-    means = {k: np.zeros_like(v) for k, v in weights.items()}
-    squares = {k: np.zeros_like(v) for k, v in weights.items()}
+    adam = _Adam(model)
     for number in range(1, steps + 1):
         begin = rng.integers(0, max(1, len(flat) - WINDOW - 1), BATCH)
-        ids = flat[begin[:, None] + np.arange(WINDOW + 1)]
-        gradients = _gradients(model, ids[:, :-1], classes[ids[:, 1:]])
-        speed = rate * min(1, 2 * (1 - number / (steps + 1)))
-        for name, gradient in gradients.items():
-            means[name] += 0.1 * (gradient - means[name])
-            squares[name] += 0.01 * (gradient**2 - squares[name])
-            weights[name] -= speed * (means[name] / (1 - 0.9**number)) / (np.sqrt(squares[name] / (1 - 0.99**number)) + 1e-6)
+        adam.step(flat[begin[:, None] + np.arange(WINDOW + 1)], rate * min(1, 2 * (1 - number / (steps + 1))))
     return model
 
 
+class _Adam:
+    """Steps down the gradient with running means of it and of its square."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self.model, self.number = model, 0
+        self.means = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.squares = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def step(self, ids: np.ndarray, speed: float) -> None:
+        """One step on windows that hold one subword more than WINDOW places."""
+        self.number += 1
+        for name, gradient in _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]]).items():
+            mean, square = self.means[name], self.squares[name]
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            self.model.weights[name] -= speed * (mean / (1 - 0.9**self.number)) / (
+                np.sqrt(square / (1 - 0.99**self.number)) + 1e-6)
+
+
+def learn_from_all(model: AttentionModel, texts: Iterable[np.ndarray], rate: float = 0.002) -> tuple[AttentionModel, int]:
+    """A copy of the model after one pass over all subwords of the texts, and the number of windows it saw.
+
+    Texts are joined and cut into windows that follow each other, so every subword is predicted once; the last
+    window reaches back to be full.  Only SHUFFLED windows are held at a time.
+    """
+    rng = np.random.default_rng(7)
+    adam = _Adam(replace(model, weights={k: v.copy() for k, v in model.weights.items()}))
+    seen, held, size = 0, [], 0
+
+    def learn(flat: np.ndarray, last: bool) -> np.ndarray:
+        nonlocal seen
+        begin = np.arange(0, len(flat) - WINDOW, WINDOW)
+        rest = begin[-1] + WINDOW if len(begin) else 0
+        if last and rest < len(flat) - 1:
+            flat = np.concatenate([flat, np.zeros(max(0, WINDOW + 1 - len(flat)), np.int64)])
+            begin = np.append(begin, len(flat) - WINDOW - 1)
+        rng.shuffle(begin)
+        for at in range(0, len(begin), PASS_BATCH):
+            adam.step(flat[begin[at : at + PASS_BATCH, None] + np.arange(WINDOW + 1)], rate)
+        seen += len(begin)
+        return flat[rest:]
+
+    for text in texts:
+        for part in np.array_split(text, len(text) // (SHUFFLED * WINDOW) + 1):
+            held.append(part)
+            size += len(part)
+            if size > SHUFFLED * WINDOW:
+                held = [learn(np.concatenate(held), last=False)]
+                size = len(held[0])
+    if size:
+        learn(np.concatenate(held), last=True)
+    return adam.model, seen
+
+
 def _across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.tensordot(a, b, axes=([0, 1], [0, 1]))
 

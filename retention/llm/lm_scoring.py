@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retention.llm.attention import AttentionModel, train_attention
+from retention.llm.attention import WINDOW, AttentionModel, learn_from_all, train_attention
 from retention.llm.storage import stored
 from retention.llm.tokens import word_memo
 
 #: The token that ends every document; no word holds a space.
 END = b" "
-#: Training documents that the attention weights are fitted on at most, and words sent to every executor.
-SAMPLE, FREQUENT = 1500, 100_000
+#: Windows of subwords from which the first attention weights are fitted, and words sent to every executor.
+FIRST_WINDOWS, FREQUENT = 20_000, 100_000
 #: Words that a task counts before it hands the counts on.
 PENDING = 500_000
 
@@ -42,7 +43,8 @@ def count_words(docs: DataFrame) -> DataFrame:
                 if len(totals) > PENDING:
                     yield table(totals)
                     totals.clear()
-        yield table(totals)
+        if totals:
+            yield table(totals)
 
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -66,8 +68,62 @@ def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
     return counts
 
 
-def _ids(memo, text: str, start: int, end: int) -> np.ndarray:
-    return np.concatenate([[start], np.frombuffer(memo.encode(text), "<u4"), [end]]).astype(np.int64)
+def encoded(rows: DataFrame, tokenizer: str, start_id: int, end_id: int) -> DataFrame:
+    """The rows with ids: the subwords of their text between start and end, four bytes each."""
+
+    @F.pandas_udf("binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        memo = word_memo(tokenizer)
+        start, end = np.array([start_id, end_id], "<u4").tobytes()[:4], np.array([end_id], "<u4").tobytes()
+        for texts in batches:
+            yield pd.Series([start + memo.encode(text) + end for text in texts])
+
+    return rows.withColumn("ids", encode("text"))
+
+
+def _ids(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, "<u4").astype(np.int64)
+
+
+def first_windows(training: DataFrame, windows: int) -> list[np.ndarray]:
+    """At most so many stretches of subwords, drawn by a hash from everywhere in the texts."""
+    step = 4 * (WINDOW + 1)
+    places = training.select("ids", F.explode(F.sequence(F.lit(1), F.octet_length("ids"), F.lit(step))).alias("at"))
+    parts = places.select(F.substring("ids", F.col("at"), F.lit(step)).alias("part"))
+    drawn = parts.orderBy(F.xxhash64("part"), "part").limit(windows).toArrow().column("part")
+    return [_ids(x.as_py()) for x in drawn]
+
+
+def learn_everywhere(training: DataFrame, model: AttentionModel) -> AttentionModel:
+    """The model after every task has learnt from all its texts: the mean of their weights, by windows seen.
+
+    Tasks hand on only the weights that they changed, and Spark adds them up, so what reaches the driver has the
+    size of one model.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(model)
+    names = list(model.weights)
+
+    def flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([weights[name].ravel() for name in names])
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start = shared.value
+        learnt, seen = learn_from_all(start, (_ids(raw) for batch in batches for raw in batch["ids"]))
+        moved = (flat(learnt.weights) - flat(start.weights)).astype(np.float64) * seen
+        places = np.flatnonzero(moved)
+        yield pd.DataFrame({"place": np.append(places, -1), "moved": np.append(moved[places], seen)})
+
+    sums = training.select("ids").mapInPandas(learn, "place long, moved double").groupBy("place").agg(F.sum("moved").alias("moved"))
+    table = sums.toArrow().to_pandas().set_index("place")["moved"]
+    shared.unpersist()
+    windows = table.pop(-1) if len(table) else 0
+    if not windows:
+        return model
+    weights = flat(model.weights)
+    weights[table.index.to_numpy()] += (table.to_numpy() / windows).astype(np.float32)
+    cuts = np.cumsum([model.weights[name].size for name in names])[:-1]
+    parts = zip(names, np.split(weights, cuts), strict=True)
+    return replace(model, weights={name: part.reshape(model.weights[name].shape) for name, part in parts})
 
 
 def score_documents(
@@ -78,15 +134,14 @@ def score_documents(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
-    sample: int = SAMPLE,
 ) -> DataFrame:
     """Two log10 probabilities of every whole text, learnt from the rows where `learn` holds.
 
     Gives per input row: id, n_tokens (words and one end), n_known (of those, seen in learning), train_tokens,
     base_score (word frequencies with one added to each count) and score (the attention model, over subwords).
 
-    Word and subword counts cover all learning rows; the attention weights are fitted on at most `sample` of
-    them, chosen by a hash of the id.  The FREQUENT most frequent words are sent to every executor; the others
+    Counts and attention weights are learnt from all learning rows: a first fit on FIRST_WINDOWS stretches of
+    text is where every task starts from with its own texts.  The FREQUENT most frequent words are sent to every executor; the others
     are joined, so a vocabulary of any size works.
 
     A null text is empty, so its only token is the end.  Repeated rows each give their row, an empty table
@@ -96,18 +151,16 @@ def score_documents(
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     )
+    rows = stored(encoded(rows, tokenizer, start_id, end_id), "subwords")
     training = rows.filter("learn")
     words = stored(count_words(training), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
-    chosen = training.select("id").orderBy(F.xxhash64(F.col("id").cast("string"))).limit(sample).distinct()
-    drawn = training.join(F.broadcast(chosen), "id").orderBy("id", "text").select("text").toArrow().to_pandas()
-    memo = word_memo(tokenizer)
-    texts = [_ids(memo, x, start_id, end_id) for x in drawn["text"]] or [np.array([start_id, end_id])]
     subwords = count_subwords(words.filter(F.col("word") != END.decode()), tokenizer)
     ends = frequent["n"][frequent["word"] == END.decode()]
     subwords[end_id] += int(ends.iloc[0]) if len(ends) else 0
-    model = train_attention(texts, subwords)
+    texts = first_windows(training, FIRST_WINDOWS) or [np.array([start_id, end_id])]
+    model = learn_everywhere(training, train_attention(texts, subwords))
     gains = dict(zip(frequent["word"].str.encode("utf-8"), np.log10(frequent["n"] + 1.0), strict=True))
     shared = spark.sparkContext.broadcast((gains, model))
 
@@ -116,20 +169,19 @@ def score_documents(
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gains, model = shared.value
-        memo = word_memo(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at : at + 200]
                 out = []
-                for name, text in part.itertuples(index=False, name=None):
+                for name, text in zip(part["id"], part["text"], strict=True):
                     tokens = [*_words(text), END]
                     known = [gain for gain in map(gains.get, tokens) if gain is not None]
                     others = [w.decode() for w in tokens if w not in gains] if len(known) < len(tokens) else []
                     out.append((name, len(tokens), len(known), sum(known), others))
                 table = pd.DataFrame(out, columns=["id", "n_tokens", "n_frequent", "gain", "others"])
-                yield table.assign(score=model.log10([_ids(memo, x, start_id, end_id) for x in part["text"]]))
+                yield table.assign(score=model.log10([_ids(raw) for raw in part["ids"]]))
 
-    scored = rows.select("id", "text").mapInPandas(score, result)
+    scored = rows.select("id", "text", "ids").mapInPandas(score, result)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = (
         scored.select("row", F.explode("others").alias("word")).join(words, "word")
