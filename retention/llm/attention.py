@@ -12,6 +12,10 @@ WINDOW, CONTEXT = 64, 8
 SIZE, SINGLE, GROUPS = 16, 64, 64
 #: Windows per step of the first fit, and of a pass over all texts; a pass shuffles so many windows at a time.
 BATCH, PASS_BATCH, SHUFFLED = 32, 256, 4096
+#: Windows whose arrays fit into a processor's cache together.
+BLOCK = 32
+#: Which places of a window each place sees.
+EARLIER = np.tri(WINDOW, dtype=np.float32)
 
 
 @dataclass
@@ -28,17 +32,23 @@ class AttentionModel:
     def forward(self, ids: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, tuple]:
         """Logits of the next class at each place of the windows `ids` (windows x places), or only where `wanted`."""
         w = self.weights
-        state = w["embedding"][ids] + w["place"][: ids.shape[1]]
-        query, key, value = state @ w["query"], state @ w["key"], state @ w["value"]
-        attention = np.exp(np.clip(query @ key.transpose(0, 2, 1), -30, 30))
-        attention *= np.tri(ids.shape[1], dtype=np.float32)
-        attention /= attention.sum(axis=2, keepdims=True)
-        mixed = attention @ value
-        hidden = np.maximum(state + mixed, 0)
-        both = np.concatenate([state, hidden], axis=2)
-        if wanted is not None:
-            both = both[wanted]
-        return np.clip(both @ w["output"] + w["bias"], -60, 60), (state, query, key, value, attention, hidden, both)
+        state = w["embedding"].take(ids, axis=0)
+        state += w["place"][: ids.shape[1]]
+        flat = state.reshape(-1, SIZE)
+        query, key, value = ((flat @ w[name]).reshape(state.shape) for name in ("query", "key", "value"))
+        attention = query @ key.transpose(0, 2, 1)
+        np.exp(np.clip(attention, -30, 30, out=attention), out=attention)
+        attention *= EARLIER[: ids.shape[1], : ids.shape[1]]
+        attention *= 1 / (attention @ np.ones((ids.shape[1], 1), np.float32))
+        hidden = attention @ value
+        hidden += state
+        np.maximum(hidden, 0, out=hidden)
+        both = np.concatenate([state, hidden, np.ones((*ids.shape, 1), np.float32)], axis=2)
+        chosen = both.reshape(-1, both.shape[2]) if wanted is None else both[wanted]
+        logits = chosen @ np.concatenate([w["output"], w["bias"][None]])
+        np.clip(logits, -60, 60, out=logits)
+        logits = logits.reshape(*both.shape[:2], -1) if wanted is None else logits
+        return logits, (state, query, key, value, attention, hidden, both)
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each text; the first id of a text is given, not scored.
@@ -56,14 +66,14 @@ class AttentionModel:
         left = sizes[owner] - 1 - inner * step
         totals = np.zeros(len(owner))
         places = np.arange(WINDOW)
-        for at in range(0, len(owner), 64):
-            part = slice(at, at + 64)
+        for at in range(0, len(owner), BLOCK):
+            part = slice(at, at + BLOCK)
             ids = flat[begin[part, None] + np.arange(WINDOW + 1)]
             scored = (places < left[part, None]) & ((places >= CONTEXT) | (inner[part, None] == 0))
             logits, _ = self.forward(ids[:, :-1], scored)
             following = ids[:, 1:][scored]
             chosen = logits[np.arange(len(following)), self.classes[following]]
-            scores = chosen - np.log(np.exp(logits).sum(axis=1)) + self.within[following]
+            scores = chosen - np.log(np.exp(logits, out=logits) @ np.ones(logits.shape[1], np.float32)) + self.within[following]
             totals[part] = np.bincount(np.nonzero(scored)[0], scores, len(ids))
         return np.bincount(owner, totals, len(texts)) / np.log(10)
 
@@ -110,7 +120,7 @@ def train_attention(texts: list[np.ndarray], counts: np.ndarray, steps: int = 15
 
 
 class _Adam:
-    """Steps down the gradient with running means of it and of its square."""
+    """Steps down the gradient with running means of it and of its square; embeddings move where they are used."""
 
     def __init__(self, model: AttentionModel) -> None:
         self.model, self.number = model, 0
@@ -120,12 +130,23 @@ class _Adam:
     def step(self, ids: np.ndarray, speed: float) -> None:
         """One step on windows that hold one subword more than WINDOW places."""
         self.number += 1
-        for name, gradient in _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]]).items():
-            mean, square = self.means[name], self.squares[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            self.model.weights[name] -= speed * (mean / (1 - 0.9**self.number)) / (
-                np.sqrt(square / (1 - 0.99**self.number)) + 1e-6)
+        gradients = _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]])
+        used = ids[:, :-1].ravel()
+        order = np.argsort(used)
+        used = used[order]
+        first = np.flatnonzero(np.diff(used, prepend=-1))
+        each = gradients.pop("embedding").reshape(-1, SIZE).take(order, axis=0)
+        self._move("embedding", used[first], np.add.reduceat(each, first), speed)
+        for name, gradient in gradients.items():
+            self._move(name, slice(None), gradient, speed)
+
+    def _move(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray, speed: float) -> None:
+        mean, square = self.means[name][rows], self.squares[name][rows]
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        self.means[name][rows], self.squares[name][rows] = mean, square
+        self.model.weights[name][rows] -= speed * (mean / (1 - 0.9**self.number)) / (
+            np.sqrt(square / (1 - 0.99**self.number)) + 1e-6)
 
 
 def learn_from_all(model: AttentionModel, texts: Iterable[np.ndarray], rate: float = 0.002) -> tuple[AttentionModel, int]:
@@ -163,30 +184,38 @@ def learn_from_all(model: AttentionModel, texts: Iterable[np.ndarray], rate: flo
     return adam.model, seen
 
 
-def _across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.tensordot(a, b, axes=([0, 1], [0, 1]))
-
-
 def _gradients(model: AttentionModel, ids: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy of the next class."""
+    """Gradients of the mean cross-entropy of the next class; of the embeddings, those of each place of the windows.
+
+    BLOCK windows at a time are worked on, so that their arrays stay in the processor's cache.
+    """
     w = model.weights
-    logits, (state, query, key, value, attention, hidden, both) = model.forward(ids)
-    error = np.exp(logits - logits.max(axis=2, keepdims=True))
-    error /= error.sum(axis=2, keepdims=True)
-    np.put_along_axis(error, targets[..., None], np.take_along_axis(error, targets[..., None], axis=2) - 1, axis=2)
-    error /= targets.size
-    back = error @ w["output"].T
-    to_hidden = back[..., SIZE:] * (hidden > 0)
-    to_state = back[..., :SIZE] + to_hidden
-    to_attention = to_hidden @ value.transpose(0, 2, 1)
-    to_value = attention.transpose(0, 2, 1) @ to_hidden
-    to_scores = attention * (to_attention - (to_attention * attention).sum(axis=2, keepdims=True))
-    to_query, to_key = to_scores @ key, to_scores.transpose(0, 2, 1) @ query
-    to_state = to_state + to_query @ w["query"].T + to_key @ w["key"].T + to_value @ w["value"].T
-    embedding = np.zeros_like(w["embedding"])
-    np.add.at(embedding, ids, to_state)
-    return {
-        "embedding": embedding, "place": to_state.sum(axis=0), "query": _across(state, to_query),
-        "key": _across(state, to_key), "value": _across(state, to_value), "output": _across(both, error),
-        "bias": error.sum(axis=(0, 1)),
-    }
+    found = {name: np.zeros_like(values) for name, values in w.items() if name != "embedding"}
+    embedding = np.empty((*ids.shape, SIZE), np.float32)
+    inward = np.concatenate([w["query"], w["key"], w["value"]], axis=1)
+    to_inward = np.zeros_like(inward)
+    for at in range(0, len(ids), BLOCK):
+        part = ids[at : at + BLOCK]
+        logits, (state, query, key, value, attention, hidden, both) = model.forward(part)
+        error = np.exp(logits, out=logits).reshape(-1, logits.shape[-1])
+        error *= 1 / (error @ np.full((error.shape[1], 1), targets.size, np.float32))
+        error[np.arange(len(error)), targets[at : at + BLOCK].ravel()] -= np.float32(1 / targets.size)
+        back = (error @ w["output"].T).reshape(*part.shape, 2 * SIZE)
+        to_hidden = back[..., SIZE:] * (hidden > 0)
+        to_scores = to_hidden @ value.transpose(0, 2, 1)
+        # What a place gets in all from those before it is `hidden` less `state`, wherever a gradient flows back.
+        to_scores -= (to_hidden * (hidden - state)).sum(axis=2, keepdims=True)
+        to_scores *= attention
+        change = np.concatenate(
+            [to_scores @ key, to_scores.transpose(0, 2, 1) @ query, attention.transpose(0, 2, 1) @ to_hidden], axis=2
+        ).reshape(-1, 3 * SIZE)
+        to_state = embedding[at : at + BLOCK]
+        np.add(back[..., :SIZE], to_hidden, out=to_state)
+        to_state += (change @ inward.T).reshape(to_state.shape)
+        to_inward += state.reshape(-1, SIZE).T @ change
+        outward = both.reshape(-1, 2 * SIZE + 1).T @ error
+        found["output"] += outward[:-1]
+        found["bias"] += outward[-1]
+        found["place"] += to_state.sum(axis=0)
+    found["query"], found["key"], found["value"] = np.split(to_inward, 3, axis=1)
+    return {"embedding": embedding, **found}

@@ -49,21 +49,20 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
-    """How often each subword stands in the corpus, from its distinct words and their counts."""
+def count_subwords(training: DataFrame, size: int) -> np.ndarray:
+    """How often each of `size` subwords stands in the texts, without the one that starts every text."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = word_memo(tokenizer)
-        totals = np.zeros(memo.tokenizer.get_vocab_size(), np.int64)
+        totals = np.zeros(size, np.int64)
         for batch in batches:
-            ids = [memo.encode(word) for word in batch["word"]]
-            counts = np.repeat(batch["n"].to_numpy(), [len(x) // 4 for x in ids])
-            np.add.at(totals, np.frombuffer(b"".join(ids), "<u4"), counts)
+            for at in range(0, len(batch), 1000):
+                ids = b"".join([raw[4:] for raw in batch["ids"].iloc[at : at + 1000]])
+                totals += np.bincount(np.frombuffer(ids, "<u4"), minlength=size)
         used = np.flatnonzero(totals)
         yield pd.DataFrame({"id": used, "n": totals[used]})
 
-    sums = words.mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(max(word_memo(tokenizer).tokenizer.get_vocab_size(), 1), np.int64)
+    sums = training.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(size, np.int64)
     counts[sums["id"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
     return counts
 
@@ -156,9 +155,7 @@ def score_documents(
     words = stored(count_words(training), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
-    subwords = count_subwords(words.filter(F.col("word") != END.decode()), tokenizer)
-    ends = frequent["n"][frequent["word"] == END.decode()]
-    subwords[end_id] += int(ends.iloc[0]) if len(ends) else 0
+    subwords = count_subwords(training, word_memo(tokenizer).tokenizer.get_vocab_size())
     texts = first_windows(training, FIRST_WINDOWS) or [np.array([start_id, end_id])]
     model = learn_everywhere(training, train_attention(texts, subwords))
     gains = dict(zip(frequent["word"].str.encode("utf-8"), np.log10(frequent["n"] + 1.0), strict=True))

@@ -49,3 +49,39 @@ def test_scores_do_not_depend_on_the_batch():
     model = attention.train_attention(texts, np.ones(200), steps=5)
     together = model.log10(texts)
     assert np.allclose(together, [model.log10([x])[0] for x in texts], rtol=1e-4)
+
+
+def test_gradients_are_slopes_of_the_loss(monkeypatch):
+    monkeypatch.setattr(attention, "BLOCK", 2)
+    ids = np.concatenate(_texts(3, 4))[: 5 * 65].reshape(5, 65)
+    model = attention.train_attention([ids.ravel()], np.ones(200), steps=5)
+    targets = model.classes[ids[:, 1:]]
+
+    def loss() -> float:
+        logits = model.forward(ids[:, :-1])[0].astype(np.float64)
+        chosen = np.take_along_axis(logits, targets[..., None], axis=2)[..., 0]
+        return float((np.log(np.exp(logits).sum(axis=2)) - chosen).mean())
+
+    gradients = attention._gradients(model, ids[:, :-1], targets)
+    places = gradients.pop("embedding")
+    gradients["embedding"] = np.zeros_like(model.weights["embedding"])
+    np.add.at(gradients["embedding"], ids[:, :-1], places)
+    for name, gradient in gradients.items():
+        values, at = model.weights[name], np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        middle = values[at]
+        values[at] = middle + 0.01
+        above = loss()
+        values[at] = middle - 0.01
+        slope = (above - loss()) / 0.02
+        values[at] = middle
+        assert abs(slope - gradient[at]) < 0.05 * abs(slope) + 1e-4, name
+
+
+def test_a_step_moves_only_the_embeddings_that_it_uses():
+    model = attention.train_attention([np.arange(100)], np.ones(200), steps=0)
+    adam = attention._Adam(model)
+    adam.step(np.arange(65)[None], 0.01)
+    before = model.weights["embedding"].copy()
+    adam.step(np.arange(100, 165)[None], 0.01)
+    moved = np.flatnonzero((model.weights["embedding"] != before).any(axis=1))
+    assert moved.min() == 100 and moved.max() == 163
