@@ -235,6 +235,21 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([(r["score"] >= 0.7) == bool(r["toxic"]) for r in scored]) > 0.95
 
 
+def test_toxicity_learns_words_from_all_labels(spark):
+    draw = random.Random(9)
+    rows = []
+    for i in range(1500):
+        toxic = i % 3 == 0
+        # Made-up words, each in few texts, so that the first rows hold only some of them.
+        words = draw.choices(WORDS, k=40) + [f"{'grim' if toxic else 'calm'}{draw.randrange(40)}x"[::-1]] * 2
+        rows.append((i, " ".join(draw.sample(words, len(words))), "en", int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(3)
+    labels = docs.select("doc_id", "toxic").filter("doc_id < 1200")
+    model = train_toxicity(docs.select("doc_id", "text", "lang"), labels, first_rows=15)
+    scored = score_toxicity(docs.filter("doc_id >= 1200"), model).collect()
+    assert np.mean([(r["score"] >= 0.5) == bool(r["toxic"]) for r in scored]) > 0.95
+
+
 def test_document_scores(docs, texts):
     learn = F.col("doc_id") % 4 != 0
     found = _by_id(score_documents(docs, learn, tokenizer_file("word_bpe_49k.json"), 49406, 49407))
