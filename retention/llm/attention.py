@@ -120,7 +120,7 @@ def train_attention(texts: list[np.ndarray], counts: np.ndarray, steps: int = 15
 
 
 class _Adam:
-    """Steps down the gradient with running means of it and of its square; embeddings move where they are used."""
+    """Steps down the gradient with running means of it and of its square."""
 
     def __init__(self, model: AttentionModel) -> None:
         self.model, self.number = model, 0
@@ -130,23 +130,12 @@ class _Adam:
     def step(self, ids: np.ndarray, speed: float) -> None:
         """One step on windows that hold one subword more than WINDOW places."""
         self.number += 1
-        gradients = _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]])
-        used = ids[:, :-1].ravel()
-        order = np.argsort(used)
-        used = used[order]
-        first = np.flatnonzero(np.diff(used, prepend=-1))
-        each = gradients.pop("embedding").reshape(-1, SIZE).take(order, axis=0)
-        self._move("embedding", used[first], np.add.reduceat(each, first), speed)
-        for name, gradient in gradients.items():
-            self._move(name, slice(None), gradient, speed)
-
-    def _move(self, name: str, rows: np.ndarray | slice, gradient: np.ndarray, speed: float) -> None:
-        mean, square = self.means[name][rows], self.squares[name][rows]
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        self.means[name][rows], self.squares[name][rows] = mean, square
-        self.model.weights[name][rows] -= speed * (mean / (1 - 0.9**self.number)) / (
-            np.sqrt(square / (1 - 0.99**self.number)) + 1e-6)
+        for name, gradient in _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]]).items():
+            mean, square = self.means[name], self.squares[name]
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            self.model.weights[name] -= speed * (mean / (1 - 0.9**self.number)) / (
+                np.sqrt(square / (1 - 0.99**self.number)) + 1e-6)
 
 
 def learn_from_all(model: AttentionModel, texts: Iterable[np.ndarray], rate: float = 0.002) -> tuple[AttentionModel, int]:
@@ -185,7 +174,7 @@ def learn_from_all(model: AttentionModel, texts: Iterable[np.ndarray], rate: flo
 
 
 def _gradients(model: AttentionModel, ids: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy of the next class; of the embeddings, those of each place of the windows.
+    """Gradients of the mean cross-entropy of the next class.
 
     BLOCK windows at a time are worked on, so that their arrays stay in the processor's cache.
     """
@@ -218,4 +207,10 @@ def _gradients(model: AttentionModel, ids: np.ndarray, targets: np.ndarray) -> d
         found["bias"] += outward[-1]
         found["place"] += to_state.sum(axis=0)
     found["query"], found["key"], found["value"] = np.split(to_inward, 3, axis=1)
-    return {"embedding": embedding, **found}
+    used = ids.ravel()
+    order = np.argsort(used)
+    used = used[order]
+    first = np.flatnonzero(np.diff(used, prepend=-1))
+    found["embedding"] = np.zeros_like(w["embedding"])
+    found["embedding"][used[first]] = np.add.reduceat(embedding.reshape(-1, SIZE).take(order, axis=0), first)
+    return found

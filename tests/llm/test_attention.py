@@ -63,9 +63,6 @@ def test_gradients_are_slopes_of_the_loss(monkeypatch):
         return float((np.log(np.exp(logits).sum(axis=2)) - chosen).mean())
 
     gradients = attention._gradients(model, ids[:, :-1], targets)
-    places = gradients.pop("embedding")
-    gradients["embedding"] = np.zeros_like(model.weights["embedding"])
-    np.add.at(gradients["embedding"], ids[:, :-1], places)
     for name, gradient in gradients.items():
         values, at = model.weights[name], np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         middle = values[at]
@@ -77,11 +74,10 @@ def test_gradients_are_slopes_of_the_loss(monkeypatch):
         assert abs(slope - gradient[at]) < 0.05 * abs(slope) + 1e-4, name
 
 
-def test_a_step_moves_only_the_embeddings_that_it_uses():
-    model = attention.train_attention([np.arange(100)], np.ones(200), steps=0)
-    adam = attention._Adam(model)
-    adam.step(np.arange(65)[None], 0.01)
-    before = model.weights["embedding"].copy()
-    adam.step(np.arange(100, 165)[None], 0.01)
-    moved = np.flatnonzero((model.weights["embedding"] != before).any(axis=1))
-    assert moved.min() == 100 and moved.max() == 163
+def test_gradients_do_not_depend_on_the_block(monkeypatch):
+    ids = np.concatenate(_texts(3, 5))[: 7 * 65].reshape(7, 65)
+    model = attention.train_attention([ids.ravel()], np.ones(200), steps=5)
+    whole = attention._gradients(model, ids[:, :-1], model.classes[ids[:, 1:]])
+    monkeypatch.setattr(attention, "BLOCK", 3)
+    parts = attention._gradients(model, ids[:, :-1], model.classes[ids[:, 1:]])
+    assert all(np.allclose(whole[k], parts[k], atol=1e-6) for k in whole)
