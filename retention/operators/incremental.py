@@ -10,6 +10,10 @@ from retention.operators.features import customer_features
 from retention.operators.stats import event_stats, order_stats
 
 
+#: A user with more rows than this is handled apart, so that no task gathers all its rows.
+BUSY_ROWS = 100_000
+
+
 def _add_nullable(a, b):
     """a + b where NULL means "no value": NULL only when both are NULL."""
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
@@ -44,6 +48,17 @@ def withdrawn_files(files: DataFrame) -> DataFrame:
     return again.join(names.withColumnRenamed("source_file", "first"), "first", "left_semi").select("source_file")
 
 
+def rows_of_users(rows: DataFrame, users: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """The ``rows`` whose ``user_id`` is in ``users``, repeats kept.
+
+    A join on the user brings all rows of a user to one task.  Users with more than ``busy_rows`` rows are few,
+    however many rows there are, so their ids are broadcast and their rows stay spread over the tasks that read them.
+    """
+    busy = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > busy_rows).select("user_id")
+    ordinary = rows.join(F.broadcast(busy), "user_id", "left_anti").join(users, "user_id", "left_semi")
+    return ordinary.unionByName(rows.join(F.broadcast(busy.join(users, "user_id", "left_semi")), "user_id", "left_semi"))
+
+
 def refresh_gold(gold: DataFrame, touched: DataFrame, users: DataFrame, orders: DataFrame, events: DataFrame,
                  as_of=AS_OF) -> DataFrame:
     """Gold after changes: the ``touched`` users (user_id) computed anew, the stored rows of all others kept.
@@ -51,10 +66,8 @@ def refresh_gold(gold: DataFrame, touched: DataFrame, users: DataFrame, orders:
     ``users``, ``orders`` and ``events`` are the tables after the changes.  Only rows of touched users are
     shuffled and aggregated, so distinct counts, first and latest values can also fall.
     """
-    def concerned(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "user_id", "left_semi")
-
-    anew = customer_features(concerned(users), order_stats(concerned(orders)), event_stats(concerned(events)), as_of)
+    orders_by_user, events_by_user = order_stats(rows_of_users(orders, touched)), event_stats(rows_of_users(events, touched))
+    anew = customer_features(users.join(touched, "user_id", "left_semi"), orders_by_user, events_by_user, as_of)
     return gold.join(touched, "user_id", "left_anti").select(*gold.columns).unionByName(anew)
 
 

@@ -10,8 +10,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from retention.operators import reports
+from retention.operators.incremental import rows_of_users
 from retention.operators.stats import event_stats, order_stats
 
 
@@ -68,3 +70,17 @@ def test_events_by_platform_with_a_hot_user(spark, skewed):
     heavy = pev[(pev.user_id == "heavy") & pev.platform.notna()]
     for platform, n in heavy.groupby("platform").size().items():
         assert got[(platform, 1)] == 2 * n  # two user rows double the heavy user's events
+
+
+def test_rows_of_a_hot_user_stay_spread(spark, skewed):
+    ev, _, pev, _ = skewed
+    users = spark.createDataFrame([("heavy",), ("user3",), ("absent",), (None,)], "user_id string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with users too many to broadcast
+    try:
+        rows = rows_of_users(ev.repartition(6), users, busy_rows=500)
+        got = rows.withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(got["event_id"]) == sorted(pev[pev.user_id.isin(["heavy", "user3"])].event_id)
+    assert got[got.user_id == "heavy"].groupby("task").size().max() < 1000
