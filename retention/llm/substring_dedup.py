@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.llm.storage import stored
+from retention.llm.storage import deflated, inflate, stored
 
 #: Words of the short sequences by which windows are told apart quickly.
 GRAM = 8
@@ -248,10 +248,10 @@ def drop_repeated_passages(
     )
 
     @F.pandas_udf("text string, n_words long, n_removed long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(packed: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
-        for text, found in zip(texts, spans, strict=True):
-            words = _words(text)
+        for text, found in zip(packed, spans, strict=True):
+            words = _words(inflate(text))
             change = np.zeros(len(words) + 1, np.int64)
             for span in found if found is not None else ():
                 only = span["only"]
@@ -263,8 +263,8 @@ def drop_repeated_passages(
             out.append((kept.decode(), len(words), int((~stays).sum())))
         return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
 
-    return rows.join(spans, "row", "left").select(
-        F.when(F.col("row") >= 0, F.col("doc")).alias(id_col), cut("text", "spans").alias("kept")
+    return rows.select("doc", "row", deflated(F.col("text")).alias("packed")).join(spans, "row", "left").select(
+        F.when(F.col("row") >= 0, F.col("doc")).alias(id_col), cut("packed", "spans").alias("kept")
     ).select(id_col, "kept.*")
 
 
