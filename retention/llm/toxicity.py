@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retention.llm.storage import stored
+from retention.llm.storage import deflated, inflated, stored
 from retention.llm.words import plain_words
 
 BUCKETS = 1 << 17
@@ -234,10 +234,12 @@ def train_toxicity(
         F.col(id_col), F.xxhash64(F.col(id_col).cast("string")).alias("draw"), F.col(label_col).cast("int").alias("label")
     ).filter(F.col("label").isin(0, 1))
     texts = docs.select(
-        F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(language_col).alias("lang")
+        F.col(id_col), deflated(F.coalesce(F.col(text_col), F.lit(""))).alias("packed"), F.col(language_col).alias("lang")
     )
     held = F.col("draw") % 5 == 0
-    rows = stored(texts.join(marks, id_col).select("text", "lang", "draw", "label", held.alias("held")), "labelled-texts")
+    # Labels grow with the documents, so they are never broadcast; the join moves compressed texts.
+    labelled = texts.join(marks.hint("merge"), id_col)
+    rows = stored(labelled.select(inflated(F.col("packed")).alias("text"), "lang", "draw", "label", held.alias("held")), "labelled-texts")
     counts = {(r["label"], r["held"]): r["count"] for r in rows.groupBy("label", "held").count().collect()}
     totals = [counts.get((k, False), 0) + counts.get((k, True), 0) for k in (0, 1)]
     if not all(totals):
