@@ -38,6 +38,34 @@ def common_subsequence(words: list[bytes], other: list[bytes]) -> int:
     return len(words) - row.bit_count()
 
 
+def _aligned(
+    words: list[bytes], held: set[bytes], places: dict[int, float], passage: list[bytes], answer: list[bytes], overlap: float
+) -> tuple[float, int, float]:
+    """Share of an item in a document, first word (negative) and cosine of the best of the places; zeros if none is a match.
+
+    `held` are the document's distinct words.  A common subsequence has only words of both sides, so nothing is aligned
+    where these are too few.
+    """
+
+    def shares_enough(others: set[bytes]) -> bool:
+        return sum(map(others.__contains__, passage)) / len(passage) >= overlap
+
+    best = (0.0, 0, 0.0)
+    if not shares_enough(held):
+        return best
+    for middle, cosine in sorted(places.items()):
+        begin = max(0, middle - len(passage) - STRIDE)
+        if best[0] == 1 and begin > -best[1]:
+            break  # later places cannot be better than the first whole copy
+        around = words[begin : middle + len(passage) + STRIDE]
+        if not shares_enough(set(around)):
+            continue
+        share = common_subsequence(passage, around) / len(passage)
+        if share >= overlap and (not answer or 2 * common_subsequence(answer, around) > len(answer)):
+            best = max(best, (share, -begin, cosine))
+    return best
+
+
 def _parts(words: list[int]) -> list[list[int]]:
     """An item as it is searched for: whole, or in overlapping parts that together hold every word."""
     if 2 * len(words) <= 3 * PART:
@@ -222,17 +250,10 @@ def _search(docs: DataFrame, items: DataFrame, overlap: float, result: str) -> D
                             middle = start + (2 * at + scale) * STRIDE // 2
                             places = near.setdefault(owners[part], {})
                             places[middle] = max(places.get(middle, 0.0), float(cosines[at, part]))
+                held = set(words) if near else set()
                 for item, places in near.items():
                     name, passage, answer = wanted[item]
-                    best = (0.0, 0, 0.0)
-                    for middle, cosine in sorted(places.items()):
-                        begin = max(0, middle - len(passage) - STRIDE)
-                        if best[0] == 1 and begin > -best[1]:
-                            break  # later places cannot be better than the first whole copy
-                        around = words[begin : middle + len(passage) + STRIDE]
-                        share = common_subsequence(passage, around) / len(passage)
-                        if share >= overlap and (not answer or 2 * common_subsequence(answer, around) > len(answer)):
-                            best = max(best, (share, -begin, cosine))
+                    best = _aligned(words, held, places, passage, answer, overlap)
                     if best[0]:
                         out.append((doc, name, -best[1], best[2], best[0]))
             yield pd.DataFrame(out, columns=range(5)).set_axis([x.split()[0].strip("`") for x in result.split(", ")], axis=1)

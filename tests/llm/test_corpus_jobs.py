@@ -214,6 +214,21 @@ def test_copies_of_long_benchmark_items_are_found(spark):
     assert found == {(i, i % 4) for i in range(8)}
 
 
+def test_items_are_aligned_only_with_documents_that_hold_enough_of_their_words(monkeypatch):
+    aligned = []
+    whole = decontamination.common_subsequence
+    monkeypatch.setattr(decontamination, "common_subsequence", lambda *sides: aligned.append(sides) or whole(*sides))
+    item = [b"word%d" % i for i in range(40)]
+    near = [*item[:31], *[b"other"] * 100]
+    assert decontamination._aligned(near, set(near), {20: 0.9}, item, [], 0.8) == (0.0, 0, 0.0)
+    apart = [*item[:20], *[b"other"] * 500, *item[20:]]
+    assert decontamination._aligned(apart, set(apart), {20: 0.9, 540: 0.9}, item, [], 0.8) == (0.0, 0, 0.0)
+    assert not aligned
+    match = [b"other", *item[:32]]
+    assert decontamination._aligned(match, set(match), {20: 0.9}, item, [], 0.8) == (0.8, 0, 0.9)
+    assert len(aligned) == 1
+
+
 def test_only_given_answers_must_stand_in_a_passage(spark):
     item = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame([(0, item.replace("word35 word36 word37 word38 word39", "a b c d e"))], "doc_id long, text string")
