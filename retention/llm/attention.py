@@ -14,6 +14,8 @@ SIZE, SINGLE, GROUPS = 16, 64, 64
 BATCH, PASS_BATCH, SHUFFLED = 32, 256, 4096
 #: Windows whose arrays fit into a processor's cache together.
 BLOCK = 32
+#: Weights of which the optimiser's arrays fit there.
+WEIGHTS = 32_768
 #: Which places of a window each place sees.
 EARLIER = np.tri(WINDOW, dtype=np.float32)
 
@@ -123,19 +125,34 @@ class _Adam:
     """Steps down the gradient with running means of it and of its square."""
 
     def __init__(self, model: AttentionModel) -> None:
-        self.model, self.number = model, 0
+        self.model, self.number = model, 1
         self.means = {k: np.zeros_like(v) for k, v in model.weights.items()}
         self.squares = {k: np.zeros_like(v) for k, v in model.weights.items()}
 
     def step(self, ids: np.ndarray, speed: float) -> None:
         """One step on windows that hold one subword more than WINDOW places."""
-        self.number += 1
         for name, gradient in _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]]).items():
-            mean, square = self.means[name], self.squares[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            self.model.weights[name] -= speed * (mean / (1 - 0.9**self.number)) / (
-                np.sqrt(square / (1 - 0.99**self.number)) + 1e-6)
+            arrays = [x.reshape(-1) for x in (gradient, self.means[name], self.squares[name], self.model.weights[name])]
+            for at in range(0, gradient.size, WEIGHTS):
+                self._move(*(x[at : at + WEIGHTS] for x in arrays), speed)
+        self.number += 1
+
+    def _move(self, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, weights: np.ndarray, speed: float) -> None:
+        """Change means, squares and weights in place."""
+        change = gradient - mean
+        change *= 0.1
+        mean += change
+        np.square(gradient, out=change)
+        change -= square
+        change *= 0.01
+        square += change
+        scale = np.divide(square, 1 - 0.99**self.number, out=change)
+        np.sqrt(scale, out=scale)
+        scale += 1e-6
+        move = mean / (1 - 0.9**self.number)
+        move *= speed
+        move /= scale
+        weights -= move
 
 
 def learn_from_all(model: AttentionModel, texts: Iterable[np.ndarray], rate: float = 0.002) -> tuple[AttentionModel, int]:

@@ -81,3 +81,21 @@ def test_gradients_do_not_depend_on_the_block(monkeypatch):
     monkeypatch.setattr(attention, "BLOCK", 3)
     parts = attention._gradients(model, ids[:, :-1], model.classes[ids[:, 1:]])
     assert all(np.allclose(whole[k], parts[k], atol=1e-6) for k in whole)
+
+
+def test_steps_are_those_of_adam_however_weights_are_cut(monkeypatch):
+    monkeypatch.setattr(attention, "WEIGHTS", 100)
+    texts = _texts(3, 6)
+    model = attention.train_attention(texts, np.ones(200), steps=5)
+    expected = {k: v.copy() for k, v in model.weights.items()}
+    means, squares = ({k: np.zeros_like(v) for k, v in expected.items()} for _ in range(2))
+    draw, adam = np.random.default_rng(8), attention._Adam(model)
+    for number in range(1, 4):
+        gradients = {k: draw.normal(size=v.shape).astype(np.float32) for k, v in expected.items()}
+        monkeypatch.setattr(attention, "_gradients", lambda *_, found=gradients: found)
+        adam.step(texts[0][None, :65], 0.01)
+        for name, gradient in gradients.items():
+            means[name] += 0.1 * (gradient - means[name])
+            squares[name] += 0.01 * (gradient**2 - squares[name])
+            expected[name] -= 0.01 * (means[name] / (1 - 0.9**number)) / (np.sqrt(squares[name] / (1 - 0.99**number)) + 1e-6)
+    assert all((model.weights[name] == expected[name]).all() for name in expected)
