@@ -13,6 +13,7 @@ from retention.plans import pipeline as jobs
 from retention.plans.common import new_store
 from retention.plans.gold import CHURN_FEATURES_SQL, USER_ORDER_STATS_SQL
 from retention.plans.ingest import quality_rule_counts
+from retention.session import shared_folder
 from retention.sources.store import Store
 from tests.conftest import assert_same_rows, duck, rows_of
 from tests.test_ingest import expected_bronze
@@ -97,8 +98,7 @@ def test_erasure_counts_match_reference_sql(spark, request, which):
 def test_erasure_leaves_no_saved_state_with_erased_ids(spark, odd):
     jobs.erase_users_everywhere(spark, odd)
     ids = {r.id for r in jobs.erased_ids(spark.read.parquet(f"{odd}/shopper_updates.parquet")).collect()}
-    root = spark.conf.get("spark.checkpoint.dir")
-    folders = glob.glob(f"{root}/runs/erase_users_everywhere-*/churn_users_states")
+    folders = glob.glob(f"{shared_folder(spark)}/runs/erase_users_everywhere-*/churn_users_states")
     assert ids and folders
     for folder in folders:
         states = spark.read.parquet(folder)
