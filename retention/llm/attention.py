@@ -128,13 +128,26 @@ class _Adam:
         self.model, self.number = model, 1
         self.means = {k: np.zeros_like(v) for k, v in model.weights.items()}
         self.squares = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.met = np.zeros(len(model.weights["embedding"]), bool)
 
     def step(self, ids: np.ndarray, speed: float) -> None:
         """One step on windows that hold one subword more than WINDOW places."""
         for name, gradient in _gradients(self.model, ids[:, :-1], self.model.classes[ids[:, 1:]]).items():
-            arrays = [x.reshape(-1) for x in (gradient, self.means[name], self.squares[name], self.model.weights[name])]
+            arrays = [gradient, self.means[name], self.squares[name], self.model.weights[name]]
+            if name == "embedding":
+                # Subwords that have had no gradient yet have means of zero and stay where they are.
+                self.met |= gradient.any(axis=1)
+                rows = np.flatnonzero(self.met)
+                for at in range(0, len(rows), WEIGHTS // SIZE):
+                    part = rows[at : at + WEIGHTS // SIZE]
+                    taken = [x[part] for x in arrays]
+                    self._move(*taken, speed)
+                    for whole, moved in zip(arrays[1:], taken[1:], strict=True):
+                        whole[part] = moved
+                continue
+            flat = [x.reshape(-1) for x in arrays]
             for at in range(0, gradient.size, WEIGHTS):
-                self._move(*(x[at : at + WEIGHTS] for x in arrays), speed)
+                self._move(*(x[at : at + WEIGHTS] for x in flat), speed)
         self.number += 1
 
     def _move(self, gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, weights: np.ndarray, speed: float) -> None:

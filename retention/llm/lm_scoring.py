@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retention.llm.attention import WINDOW, AttentionModel, learn_from_all, train_attention
 from retention.llm.storage import stored
-from retention.llm.tokens import word_memo
+from retention.llm.tokens import split_words, word_memo
 
 #: The token that ends every document; no word holds a space.
-END = b" "
+END = " "
 #: Windows of subwords from which the first attention weights are fitted, and words sent to every executor.
 FIRST_WINDOWS, FREQUENT = 20_000, 100_000
-#: Words that a task counts before it hands the counts on.
-PENDING = 500_000
+#: Counts of words that a task holds before it hands them on, and bytes of text after which it splits words anew.
+PENDING, PART = 1_000_000, 16_000_000
 
 
-def _words(text: str) -> list[bytes]:
-    """Runs without ASCII white space, A-Z as a-z."""
-    return text.encode().lower().split()
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about PART bytes of text at a time."""
+    for batch in batches:
+        number = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64)) // PART
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+        for begin, end in zip(cuts, cuts[1:]):
+            if begin < end:
+                yield batch.slice(begin, end - begin)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts, one end token per text included; tasks add up their own texts first."""
-
-    def table(totals: Counter[bytes]) -> pd.DataFrame:
-        return pd.DataFrame({"word": [w.decode() for w in totals], "n": np.fromiter(totals.values(), np.int64)})
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                totals.update(_words(text))
-                totals[END] += 1
-                if len(totals) > PENDING:
-                    yield table(totals)
-                    totals.clear()
-        if totals:
-            yield table(totals)
-
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    """(word, n) over all texts, A-Z as a-z, one end token per text included; tasks add up their own texts first."""
+
+    def added(counts: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(counts).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in _parts(batches):
+            found = split_words(pc.ascii_lower(part["text"]))[0].value_counts()
+            words = pa.concat_arrays([found.field("values"), pa.array([END])])
+            numbers = pa.concat_arrays([found.field("counts"), pa.array([part.num_rows], pa.int64())])
+            held.append(pa.table({"word": words, "n": numbers}))
+            size += len(words)
+            if size > PENDING:
+                held = [added(held)]
+                size = len(held[0])
+                if size > PENDING // 2:
+                    yield from held.pop().to_batches()
+                    size = 0
+        if held:
+            yield from added(held).to_batches()
+
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
@@ -71,14 +83,14 @@ def count_subwords(words: DataFrame, tokenizer: str) -> np.ndarray:
 def encoded(rows: DataFrame, tokenizer: str, start_id: int, end_id: int) -> DataFrame:
     """The rows with ids: the subwords of their text between start and end, four bytes each."""
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = word_memo(tokenizer)
-        start, end = np.array([start_id, end_id], "<u4").tobytes()[:4], np.array([end_id], "<u4").tobytes()
-        for texts in batches:
-            yield pd.Series([start + memo.encode(text) + end for text in texts])
+        start, end = (pa.scalar(np.array([x], "<u4").tobytes()) for x in (start_id, end_id))
+        for part in _parts(batches):
+            ids = pc.binary_join_element_wise(start, memo.encode_all(part["text"]), end, pa.scalar(b""))
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
 
-    return rows.withColumn("ids", encode("text"))
+    return rows.mapInArrow(encode, T.StructType([*rows.schema.fields, T.StructField("ids", T.BinaryType())]))
 
 
 def _ids(raw: bytes) -> np.ndarray:
@@ -154,34 +166,36 @@ def score_documents(
     rows = stored(encoded(rows, tokenizer, start_id, end_id), "subwords")
     training = rows.filter("learn")
     words = stored(count_words(training), "word-counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().to_pandas()
-    subwords = count_subwords(words.filter(F.col("word") != END.decode()), tokenizer)
-    ends = frequent["n"][frequent["word"] == END.decode()]
-    subwords[end_id] += int(ends.iloc[0]) if len(ends) else 0
+    ends = F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))
+    total, distinct, ends = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), ends).first()
+    words = words.filter(F.col("word") != END)
+    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    subwords = count_subwords(words, tokenizer)
+    subwords[end_id] += ends
     texts = first_windows(training, FIRST_WINDOWS) or [np.array([start_id, end_id])]
     model = learn_everywhere(training, train_attention(texts, subwords))
-    gains = dict(zip(frequent["word"].str.encode("utf-8"), np.log10(frequent["n"] + 1.0), strict=True))
-    shared = spark.sparkContext.broadcast((gains, model))
+    gains = np.append(np.log10(frequent["n"].to_numpy() + 1.0), 0)
+    shared = spark.sparkContext.broadcast((frequent["word"].combine_chunks(), gains, model))
 
     kind = docs.schema[id_col].dataType.simpleString()
-    result = f"id {kind}, n_tokens long, n_frequent long, gain double, others array<string>, score double"
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        gains, model = shared.value
-        for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                out = []
-                for name, text in zip(part["id"], part["text"], strict=True):
-                    tokens = [*_words(text), END]
-                    known = [gain for gain in map(gains.get, tokens) if gain is not None]
-                    others = [w.decode() for w in tokens if w not in gains] if len(known) < len(tokens) else []
-                    out.append((name, len(tokens), len(known), sum(known), others))
-                table = pd.DataFrame(out, columns=["id", "n_tokens", "n_frequent", "gain", "others"])
-                yield table.assign(score=model.log10([_ids(raw) for raw in part["ids"]]))
-
-    scored = rows.select("id", "text", "ids").mapInPandas(score, result)
+    result = {"id": kind, "n_tokens": "long", "n_frequent": "long", "gain": "double", "others": "array<string>", "score": "double"}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, gains, model = shared.value
+        for part in _parts(batches):
+            words, ends = split_words(pc.ascii_lower(part["text"]))
+            places = pc.index_in(words, value_set=frequent)
+            rare = places.is_null()
+            found = np.append(0, np.cumsum(rare.to_numpy(zero_copy_only=False)))[ends]
+            sums = np.append(0, np.cumsum(gains[places.fill_null(len(frequent)).to_numpy()]))[ends]
+            others = pa.ListArray.from_arrays(pa.array(found, pa.int32()), words.filter(rare))
+            sizes = np.diff(ends)
+            texts = (part["ids"].slice(at, 200).to_pylist() for at in range(0, part.num_rows, 200))
+            scores = np.concatenate([model.log10([_ids(raw) for raw in some]) for some in texts])
+            numbers = [pa.array(x) for x in (sizes + 1, sizes - np.diff(found), np.diff(sums), scores)]
+            yield pa.RecordBatch.from_arrays([part["id"], *numbers[:3], others, numbers[3]], list(result))
+
+    scored = rows.select("id", "text", "ids").mapInArrow(score, ", ".join(f"{name} {kind}" for name, kind in result.items()))
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     others = (
         scored.select("row", F.explode("others").alias("word")).join(words, "word")
@@ -191,8 +205,8 @@ def score_documents(
     return scored.drop("others").join(others, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_others", F.lit(0))).alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("n_others", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * least).alias("base_score"),
+        (F.col("gain") + F.coalesce("more", F.lit(0.0)) + float(np.log10(ends + 1)) - F.col("n_tokens") * least).alias("base_score"),
         "score",
     )

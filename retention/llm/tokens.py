@@ -8,6 +8,10 @@ from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 #: Before a single space between two visible characters every pre-tokeniser of the supported kind breaks.
 WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 #: A single line break between two visible characters is a piece of its own.
@@ -27,6 +31,17 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in shown} | {b: 256 + i for i, b in enumerate(hidden)}
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs without ASCII white space of all texts in order, and where each text's begin and the last one's end."""
+    lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    words, ends = lists.flatten(), np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
+    blank = pc.equal(words, "")
+    if pc.any(blank).as_py():
+        ends = ends - np.append(0, np.cumsum(blank.to_numpy(zero_copy_only=False)))[ends]
+        words = words.filter(pc.invert(blank))
+    return words, ends
+
+
 class WordMemo(dict):
     """Maps a word that follows a space to its token ids, as little-endian 32-bit integers.
 
@@ -47,6 +62,8 @@ class WordMemo(dict):
         self.folds_case = self.plain("The Xy") == self.plain("the xy")
         self.space = "" if self.plain(" the") == self.plain("the") else chr(self.letters[32])
         self.marks = {mark: self.plain(mark) for mark in ".,\n"}
+        #: White space only parts words, whichever and however much of it.
+        self.spaceless = self.plain("\n The \t\r\n cat\x0b\x0c, ") == self.plain("The") + self.plain("cat") + self.plain(",")
         self.direct = True
         self.direct = all(
             self._piece(word, lead) == self.plain(lead + word) for word in ("the", "Ab", "été", "ñandú") for lead in ("", " ")
@@ -99,6 +116,23 @@ class WordMemo(dict):
         except _OddSpacing:
             return self._encode_slowly(text)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, four bytes each; where white space only parts words, each different word is looked up once."""
+        if not self.spaceless:
+            return pa.array([self.encode(text) for text in texts.to_pylist()], pa.binary())
+        words, ends = split_words(texts)
+        words = words.dictionary_encode()
+        if len(self) + len(words.dictionary) > MEMO_WORDS:
+            self.clear()
+        ids = pa.array(map(self._word, words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.take(words.indices)), b"")
+
+    def _word(self, word: str) -> bytes:
+        try:
+            return self[word]
+        except _OddSpacing:
+            return self.plain(word)
+
     def _encode_slowly(self, text: str) -> bytes:
         first, *rest = WORD_STARTS.split(text)
         return self.plain(first) + b"".join(

@@ -99,3 +99,13 @@ def test_steps_are_those_of_adam_however_weights_are_cut(monkeypatch):
             squares[name] += 0.01 * (gradient**2 - squares[name])
             expected[name] -= 0.01 * (means[name] / (1 - 0.9**number)) / (np.sqrt(squares[name] / (1 - 0.99**number)) + 1e-6)
     assert all((model.weights[name] == expected[name]).all() for name in expected)
+
+
+def test_a_step_leaves_subwords_alone_that_never_had_a_gradient(monkeypatch):
+    moved, move = [], attention._Adam._move
+    monkeypatch.setattr(attention._Adam, "_move", lambda self, *arrays: (moved.append(arrays[0].size), move(self, *arrays)))
+    model = attention.train_attention([np.arange(3)], np.ones(40_000), steps=0)
+    before = model.weights["embedding"].copy()
+    attention._Adam(model).step(np.arange(65)[None] % 50, 0.01)
+    assert (model.weights["embedding"][50:] == before[50:]).all() and (model.weights["embedding"][:50] != before[:50]).any()
+    assert sum(moved) < 10_000
